@@ -1,0 +1,116 @@
+"""DuckDB SQL stating what several jobs return, used to test them.
+
+Each constant is a brute-force query over the input tables registered as
+views under their own names.  It computes the result the obvious, quadratic
+way (for example a full term join without pruning), so it checks the
+distributed plan rather than repeating it.  ``{tokens}`` stands for the SQL
+list of missing-value tokens and is filled in by :func:`render`.
+"""
+
+from __future__ import annotations
+
+from catalink.functions.missing import MISSING_TOKENS
+
+
+def tokens_sql() -> str:
+    return "(" + ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS) + ")"
+
+
+def render(sql: str) -> str:
+    return sql.replace("{tokens}", tokens_sql())
+
+
+# Shared CTEs: cleaned sources with their match texts and TF-IDF vectors.
+_TFIDF_CTES = r"""
+a AS (
+  SELECT product_id AS id,
+         CASE WHEN name IN {tokens} THEN NULL ELSE name END AS name,
+         CASE WHEN description IN {tokens} THEN NULL ELSE description END AS description,
+         CASE WHEN category IN {tokens} THEN NULL ELSE category END AS category
+  FROM tech_products
+),
+b_all AS (
+  SELECT listing_id AS id,
+         CASE WHEN product_name IN {tokens} THEN NULL ELSE product_name END AS name,
+         CASE WHEN description IN {tokens} THEN NULL ELSE description END AS description,
+         CASE WHEN main_category IN {tokens} THEN NULL ELSE main_category END AS category
+  FROM seller_products
+),
+b AS (SELECT row_number() OVER () AS rk, * FROM (SELECT DISTINCT * FROM b_all)),
+a_words AS (
+  SELECT id, regexp_extract_all(lower(concat_ws(' ', name, description, category)), '[\p{L}\p{N}_]{2,}') AS w FROM a
+),
+b_words AS (
+  SELECT rk AS id, regexp_extract_all(lower(concat_ws(' ', name, description, category)), '[\p{L}\p{N}_]{2,}') AS w FROM b
+),
+a_terms AS (
+  SELECT id, term, count(*) AS n FROM (
+    SELECT id, unnest(w || list_transform(range(1, len(w)), lambda i: w[i] || ' ' || w[i + 1])) AS term FROM a_words
+  ) GROUP BY id, term
+),
+b_terms AS (
+  SELECT id, term, count(*) AS n FROM (
+    SELECT id, unnest(w || list_transform(range(1, len(w)), lambda i: w[i] || ' ' || w[i + 1])) AS term FROM b_words
+  ) GROUP BY id, term
+),
+vocab AS (
+  SELECT term, cf, df,
+         ln((1 + (SELECT count(*) FROM tech_products)) / (1 + df)) + 1 AS idf
+  FROM (SELECT term, sum(n) AS cf, count(*) AS df FROM a_terms GROUP BY term)
+  ORDER BY cf DESC, term LIMIT 5000
+),
+a_raw AS (SELECT t.id, t.term, t.n * v.idf AS raw FROM a_terms t JOIN vocab v USING (term)),
+b_raw AS (SELECT t.id, t.term, t.n * v.idf AS raw FROM b_terms t JOIN vocab v USING (term)),
+a_vec AS (SELECT id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY id)) AS w FROM a_raw),
+b_vec AS (SELECT id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY id)) AS w FROM b_raw),
+scores AS (
+  SELECT x.id AS a_id, y.id AS b_id, sum(x.w * y.w) AS score
+  FROM a_vec x JOIN b_vec y USING (term) GROUP BY x.id, y.id
+),
+tfidf_matches AS (
+  SELECT s.a_id AS product_a_id, bb.id AS product_b_id,
+         a.name AS product_a_name, bb.name AS product_b_name,
+         a.description AS product_a_description, bb.description AS product_b_description,
+         a.category AS product_a_category, bb.category AS product_b_category,
+         s.score, round(s.score, 2) AS match_score
+  FROM scores s JOIN a ON a.id = s.a_id JOIN b ON b.rk = s.b_id
+  JOIN b_all bb ON bb.id = b.id AND bb.name IS NOT DISTINCT FROM b.name
+   AND bb.description IS NOT DISTINCT FROM b.description AND bb.category IS NOT DISTINCT FROM b.category
+  WHERE round(s.score, 9) >= 0.8
+)
+"""
+
+TFIDF_MATCH_RUN = render("WITH " + _TFIDF_CTES + " SELECT * FROM tfidf_matches")
+
+# Master catalogue from the TF-IDF matches: matched rows, then unique
+# unmatched rows (A before B, first row per name, NULL names one group).
+TFIDF_MASTER_CATALOGUE = render(
+    "WITH "
+    + _TFIDF_CTES
+    + r""",
+firsts AS (
+  SELECT product_name, arg_min_null(seller_website, listing_id) AS url
+  FROM seller_products GROUP BY product_name
+),
+matched AS (
+  SELECT 'matched' AS origin, m.product_b_name AS name, m.product_b_description AS description, f.url
+  FROM tfidf_matches m LEFT JOIN firsts f ON f.product_name IS NOT DISTINCT FROM m.product_b_name
+),
+un_a AS (
+  SELECT 'a' AS origin, 0 AS src, product_id AS rid, name, description, url FROM tech_products t
+  WHERE NOT EXISTS (SELECT 1 FROM tfidf_matches m WHERE m.product_a_name IS NOT DISTINCT FROM t.name)
+),
+un_b AS (
+  SELECT 'b' AS origin, 1 AS src, listing_id AS rid, product_name AS name, description, seller_website AS url
+  FROM seller_products s
+  WHERE NOT EXISTS (SELECT 1 FROM tfidf_matches m WHERE m.product_b_name IS NOT DISTINCT FROM s.product_name)
+),
+uniq AS (
+  SELECT origin, name, description, url FROM (
+    SELECT *, row_number() OVER (PARTITION BY name ORDER BY src, rid) AS rn
+    FROM (SELECT * FROM un_a UNION ALL SELECT * FROM un_b)
+  ) WHERE rn = 1
+)
+SELECT * FROM matched UNION ALL SELECT * FROM uniq
+"""
+)
