@@ -103,19 +103,19 @@ def match_details(runs: DataFrame, tech: DataFrame, seller: DataFrame) -> DataFr
 
 
 def ranked_matches(runs: DataFrame) -> DataFrame:
-    """Rank each model's matches by score descending (NULL last), then ids."""
-    from pyspark.sql import Window
+    """Rank each model's matches by score descending (NULL last), then ids.
 
-    w = Window.partitionBy("model").orderBy(
-        F.desc_nulls_last("match_score"), F.asc("product_a_id"), F.asc("product_b_id")
-    )
-    return runs.select(
-        "model",
-        F.row_number().over(w).cast("bigint").alias("rank"),
-        "product_a_id",
-        "product_b_id",
-        "match_score",
+    Uses :func:`catalink.operators.ranking.rank_within`, so a model holding
+    most rows is still ranked by many tasks.
+    """
+    from catalink.operators.ranking import rank_within
+
+    ranked = rank_within(
+        runs.select("model", "product_a_id", "product_b_id", "match_score"),
+        ["model"],
+        [F.desc_nulls_last("match_score"), F.asc("product_a_id"), F.asc("product_b_id")],
     )
+    return ranked.select("model", "rank", "product_a_id", "product_b_id", "match_score")
 
 
 def first_by_name(seller: DataFrame, value_col: str = "seller_website") -> DataFrame:
