@@ -167,3 +167,86 @@ def master_name_collisions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ranked_matches(spark: SparkSession, base_dir: str) -> DataFrame:
     return matches.ranked_matches(_runs(spark, base_dir))
+
+
+# ----------------------------------------------------------- dense matchers
+
+
+def _sentence_sides(spark: SparkSession, base_dir: str):
+    from catalink.plans.dense_matching import SideVectors
+
+    return SideVectors(tables.tech_products(spark, base_dir), tables.seller_products(spark, base_dir))
+
+
+def _pooled_sides(spark: SparkSession, base_dir: str):
+    from catalink.functions.vectors import pooled_token_vector
+    from catalink.plans.dense_matching import SideVectors
+
+    return SideVectors(
+        tables.tech_products(spark, base_dir), tables.seller_products(spark, base_dir), pooled_token_vector
+    )
+
+
+def topk_cosine_match_run(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Top-k sentence-vector matches per A row (settings row ``faiss``)."""
+    from catalink.plans.dense_matching import topk_match_table
+
+    s = tables.setting(spark, base_dir, "faiss")
+    table = topk_match_table(
+        _sentence_sides(spark, base_dir), k=s["top_k"] or 10, threshold=s["threshold"],
+        comparison=s["comparison"] or ">=",
+    )
+    return write_table(table, output, "topk_cosine_match_run")
+
+
+def threshold_cosine_match_run(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """All sentence-vector pairs past the threshold (settings row ``semantic``)."""
+    from catalink.plans.dense_matching import threshold_match_table
+
+    s = tables.setting(spark, base_dir, "semantic")
+    table = threshold_match_table(
+        _sentence_sides(spark, base_dir), threshold=s["threshold"], comparison=s["comparison"] or ">"
+    )
+    return write_table(table, output, "threshold_cosine_match_run")
+
+
+def pooled_encoder_match_run(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Pooled token-vector pairs past the threshold, written by score descending."""
+    from catalink.plans.dense_matching import threshold_match_table
+
+    s = tables.setting(spark, base_dir, "bert")
+    table = threshold_match_table(
+        _pooled_sides(spark, base_dir), threshold=s["threshold"], comparison=s["comparison"] or ">"
+    )
+    return write_table(
+        table, output, "pooled_encoder_match_run",
+        order_by=[F.desc("score"), F.asc("product_a_id"), F.asc("product_b_id")],
+    )
+
+
+def ensemble_match_run(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Weighted ensemble of the top-k, threshold and pooled-encoder matchers."""
+    from catalink.plans.dense_matching import (
+        ensemble_match_table,
+        threshold_match_table,
+        topk_match_table,
+    )
+
+    settings = tables.all_settings(spark, base_dir)
+    sentence = _sentence_sides(spark, base_dir)
+    pooled = _pooled_sides(spark, base_dir)
+    f, s, b = settings["faiss"], settings["semantic"], settings["bert"]
+    members = {
+        "faiss": topk_match_table(sentence, k=f["top_k"] or 10, threshold=f["threshold"], comparison=f["comparison"]),
+        "semantic": threshold_match_table(sentence, threshold=s["threshold"], comparison=s["comparison"]),
+        "bert": threshold_match_table(pooled, threshold=b["threshold"], comparison=b["comparison"]),
+    }
+    weights = {name: settings[name]["ensemble_weight"] for name in members}
+    table = ensemble_match_table(
+        members, weights, tables.seller_products(spark, base_dir), tables.tech_products(spark, base_dir),
+        threshold=settings["ensemble"]["threshold"],
+    )
+    return write_table(
+        table, output, "ensemble_match_run",
+        order_by=[F.desc("score"), F.asc("product_a_id"), F.asc("product_b_id")],
+    )
