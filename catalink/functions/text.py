@@ -78,6 +78,6 @@ def full_text(name: Column | str, features: Column | str, fields: Sequence[str])
 
 def normalized_name(c: Column | str) -> Column:
     """NFKC form, lower-cased, inner white-space runs collapsed, trimmed; NULL if empty."""
-    n = F.regexp_replace(F.lower(F.normalize(_col(c), F.lit("NFKC"))), r"\s+", " ")
+    n = F.regexp_replace(F.lower(F.normalize(_col(c), F.lit("NFKC"))), r"(?U)\s+", " ")
     n = F.regexp_replace(n, r"^ | $", "")
     return F.when(n != "", n)

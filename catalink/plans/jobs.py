@@ -179,11 +179,11 @@ def _sentence_sides(spark: SparkSession, base_dir: str):
 
 
 def _pooled_sides(spark: SparkSession, base_dir: str):
-    from catalink.functions.vectors import pooled_token_vector
+    from catalink.functions.vectors import with_pooled_vector
     from catalink.plans.dense_matching import SideVectors
 
     return SideVectors(
-        tables.tech_products(spark, base_dir), tables.seller_products(spark, base_dir), pooled_token_vector
+        tables.tech_products(spark, base_dir), tables.seller_products(spark, base_dir), with_pooled_vector
     )
 
 

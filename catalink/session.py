@@ -12,6 +12,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_FALLBACK: dict[int, str] = {}
@@ -58,7 +59,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     and keep iterative plans (graph rounds, greedy rounds) from growing.
     """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Cache first: writing a checkpoint otherwise computes the plan twice.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
 
 def table_path(base_dir: str, name: str) -> str:
