@@ -4,8 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
 
 from catalink.functions.missing import MISSING_TOKENS
 
@@ -76,8 +81,14 @@ def full_text(name: Column | str, features: Column | str, fields: Sequence[str])
     return F.regexp_replace(joined, r"^\s+|\s+$", "")
 
 
+@pandas_udf(T.StringType())
+def nfkc(values: pd.Series) -> pd.Series:
+    """Unicode NFKC form of each string (Spark has no built-in for it)."""
+    return values.map(lambda v: None if v is None else unicodedata.normalize("NFKC", v))
+
+
 def normalized_name(c: Column | str) -> Column:
     """NFKC form, lower-cased, inner white-space runs collapsed, trimmed; NULL if empty."""
-    n = F.regexp_replace(F.lower(F.normalize(_col(c), F.lit("NFKC"))), r"(?U)\s+", " ")
+    n = F.regexp_replace(F.lower(nfkc(_col(c))), r"(?U)\s+", " ")
     n = F.regexp_replace(n, r"^ | $", "")
     return F.when(n != "", n)

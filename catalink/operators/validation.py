@@ -47,3 +47,40 @@ def split_match_rows(runs: DataFrame, models: Sequence[str] = MODELS) -> tuple[D
         repeats.select(*cols, F.lit("repeated_row").alias("reason"))
     )
     return good, bad
+
+
+def reference_check(runs: DataFrame, tech: DataFrame, seller: DataFrame) -> DataFrame:
+    """Stored matches whose ids or names no longer agree with the sources.
+
+    Reasons, first applying: ``unknown_a``, ``unknown_b``, ``a_name_differs``,
+    ``b_name_differs``.  The sources are reduced to one row per id (A) and
+    per (id, name) (B) before joining, so a match row never multiplies.
+    """
+    a = tech.groupBy("product_id").agg(F.first("name").alias("_a_name")).select(
+        F.col("product_id").alias("product_a_id"), "_a_name", F.lit(True).alias("_a_found")
+    )
+    b_ids = seller.select(F.col("listing_id").alias("product_b_id")).distinct().withColumn(
+        "_b_found", F.lit(True)
+    )
+    b_names = seller.select(
+        F.col("listing_id").alias("_bn_id"), F.col("product_name").alias("_bn_name")
+    ).distinct()
+    m = runs.select("model", "product_a_id", "product_b_id", "product_a_name", "product_b_name")
+    joined = (
+        m.join(a, "product_a_id", "left")
+        .join(b_ids, "product_b_id", "left")
+        .join(
+            b_names.withColumn("_b_name_ok", F.lit(True)),
+            (F.col("product_b_id") == F.col("_bn_id")) & F.col("product_b_name").eqNullSafe(F.col("_bn_name")),
+            "left",
+        )
+    )
+    reason = (
+        F.when(F.col("_a_found").isNull(), F.lit("unknown_a"))
+        .when(F.col("_b_found").isNull(), F.lit("unknown_b"))
+        .when(~F.col("_a_name").eqNullSafe(F.col("product_a_name")), F.lit("a_name_differs"))
+        .when(F.col("_b_name_ok").isNull(), F.lit("b_name_differs"))
+    )
+    return joined.select("model", "product_a_id", "product_b_id", reason.alias("reason")).where(
+        F.col("reason").isNotNull()
+    )

@@ -63,6 +63,10 @@ def _norm(v):
         return round(v, 6) + 0.0
     if hasattr(v, "tzinfo") and v is not None and getattr(v, "tzinfo", None) is not None:
         return v.replace(tzinfo=None)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
