@@ -261,7 +261,10 @@ LISTING_SNAPSHOT_UPSERT = f"""WITH ch AS (SELECT * REPLACE (lower(trim(op)) AS o
                             WHERE lower(trim(op)) IN ('upsert', 'delete')),
 win AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY event_time DESC, change_id DESC)
                        AS rn FROM ch) WHERE rn = 1),
-base AS (SELECT DISTINCT ON (listing_id) * FROM seller_products ORDER BY listing_id),
+base AS (SELECT DISTINCT ON (listing_id) * FROM seller_products
+          ORDER BY listing_id, product_name NULLS FIRST, description NULLS FIRST, seller_website NULLS FIRST,
+                   main_category NULLS FIRST, overview NULLS FIRST, categories NULLS FIRST,
+                   headquarters NULLS FIRST),
 j AS (SELECT coalesce(b.listing_id, w.listing_id) AS listing_id, b.*, w.op AS w_op, w.change_id AS w_cid,
              w.event_time AS w_ts, w.product_name AS w_name, w.description AS w_desc,
              w.seller_website AS w_site, w.main_category AS w_cat
