@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from catalink.functions.keys import key_cols, text_key
 from catalink.functions.text import terms
+from catalink.session import cut_lineage
 
 # Slack for floating-point error when pruning; pruning never drops a pair
 # whose exact score reaches the threshold.
@@ -111,9 +112,12 @@ def transform(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return raw.select(*key_cols(), "term", (F.col("raw") / norm).alias("weight"))
 
 
-def _prefix_postings(vectors: DataFrame, order: DataFrame, threshold: float, side: str) -> DataFrame:
-    """Postings that can start a pair reaching ``threshold`` (see module doc)."""
-    with_order = vectors.join(F.broadcast(order), "term")
+def _prefix_postings(vectors: DataFrame, threshold: float, side: str) -> DataFrame:
+    """Postings that can start a pair reaching ``threshold`` (see module doc).
+
+    ``vectors`` holds ``tk1, tk2, ord, weight`` with ``ord`` the term's
+    position in rarest-first order.
+    """
     suffix = (
         Window.partitionBy(*key_cols())
         .orderBy(F.desc("ord"))
@@ -121,12 +125,12 @@ def _prefix_postings(vectors: DataFrame, order: DataFrame, threshold: float, sid
     )
     r = F.sqrt(F.sum(F.col("weight") * F.col("weight")).over(suffix))
     return (
-        with_order.select(*key_cols(), "term", r.alias("r"))
+        vectors.select(*key_cols(), "ord", r.alias("r"))
         .where(F.col("r") >= F.lit(threshold - PRUNE_SLACK))
         .select(
             F.col("tk1").alias(f"{side}1"),
             F.col("tk2").alias(f"{side}2"),
-            "term",
+            "ord",
             F.col("r").alias(f"r_{side}"),
         )
     )
@@ -140,26 +144,30 @@ def cosine_join(
     ``left`` and ``right`` are :func:`transform` outputs.  Returns
     ``a1, a2, b1, b2, score`` for every pair of distinct texts whose cosine
     is at least ``threshold - PRUNE_SLACK``; callers apply the exact rule.
-    Requires ``threshold > 0``.
+    Requires ``threshold > 0``.  Terms are replaced by their integer
+    position in rarest-first order, so every join after that is on numbers.
     """
     if threshold <= 0:
         raise ValueError("the prefix filter needs a positive threshold")
-    order = vocabulary.select(
-        "term", F.row_number().over(Window.orderBy("df", "term")).alias("ord")
+    # At most max_terms rows: a single ordered window and a broadcast are bounded.
+    order = F.broadcast(
+        vocabulary.select("term", F.row_number().over(Window.orderBy("df", "term")).cast("int").alias("ord"))
     )
-    pa = _prefix_postings(left, order, threshold, "a")
-    pb = _prefix_postings(right, order, threshold, "b")
+    la = cut_lineage(left.join(order, "term").select(*key_cols(), "ord", "weight"))
+    rb = cut_lineage(right.join(order, "term").select(*key_cols(), "ord", "weight"))
+    pa = _prefix_postings(la, threshold, "a")
+    pb = _prefix_postings(rb, threshold, "b")
     candidates = (
-        pa.join(pb, "term")
+        pa.join(pb, "ord")
         .where(F.col("r_a") * F.col("r_b") >= F.lit(threshold - PRUNE_SLACK))
         .select("a1", "a2", "b1", "b2")
         .distinct()
     )
-    full_a = left.select(F.col("tk1").alias("a1"), F.col("tk2").alias("a2"), "term", F.col("weight").alias("wa"))
-    full_b = right.select(F.col("tk1").alias("b1"), F.col("tk2").alias("b2"), "term", F.col("weight").alias("wb"))
+    full_a = la.select(F.col("tk1").alias("a1"), F.col("tk2").alias("a2"), "ord", F.col("weight").alias("wa"))
+    full_b = rb.select(F.col("tk1").alias("b1"), F.col("tk2").alias("b2"), "ord", F.col("weight").alias("wb"))
     scored = (
         candidates.join(full_a, ["a1", "a2"])
-        .join(full_b, ["b1", "b2", "term"])
+        .join(full_b, ["b1", "b2", "ord"])
         .groupBy("a1", "a2", "b1", "b2")
         .agg(F.sum(F.col("wa") * F.col("wb")).alias("score"))
     )

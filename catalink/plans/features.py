@@ -20,6 +20,7 @@ from catalink.functions.vectors import with_pooled_vector, with_sentence_vector
 from catalink.operators import dense, inference, tfidf
 from catalink.operators.matches import passes
 from catalink.operators.prepare import seller_match_records, tech_match_records
+from catalink.session import cut_lineage
 from catalink.sources import tables
 
 
@@ -54,7 +55,7 @@ def _vocabulary(spark: SparkSession, base_dir: str, stop_words: Sequence[str] =
     a_texts = tfidf.distinct_texts(a_rec)
     a_counts = tfidf.term_counts(a_texts, stop_words)
     max_terms = tables.setting(spark, base_dir, "tfidf").get("max_terms") or 5000
-    return tfidf.fit_vocabulary(a_texts, a_counts, n_docs=tech.count(), max_terms=max_terms)
+    return cut_lineage(tfidf.fit_vocabulary(a_texts, a_counts, n_docs=tech.count(), max_terms=max_terms))
 
 
 def tfidf_vocabulary(spark: SparkSession, base_dir: str, stop_words: Sequence[str] = ()) -> DataFrame:
