@@ -280,3 +280,64 @@ SELECT c.model, c.total_matches, c.avg_score,
   (SELECT agreement FROM mat WHERE model_a = c.model AND model_b = 'ensemble') AS ensemble,
   cons.common_matches AS common_to_all, cons.agreement_ratio AS all_agreement
 FROM comp c, cons"""
+
+
+# Stand-in dense vectors as sparse (id, slot, value) bags: each word adds +1
+# or -1 at slot h mod 64, h being the first 8 hex digits of md5(salt + word).
+def _bag_ctes(salt: str, max_words: int | None) -> str:
+    words = r"regexp_extract_all(lower(concat_ws(' ', name, description, category)), '[\p{L}\p{N}_]{2,}')"
+    if max_words:
+        words = f"{words}[1:{max_words}]"
+    parts = []
+    for side, src, key in (("a", "a", "id"), ("b", "b", "rk")):
+        parts.append(
+            f"""{side}_h AS (
+  SELECT {key} AS id, ('0x' || substr(md5('{salt}' || w), 1, 8))::BIGINT AS h
+  FROM (SELECT {key}, unnest({words}) AS w FROM {src})
+),
+{side}_bag AS (
+  SELECT id, h % 64 AS slot, sum(CASE WHEN h % 128 < 64 THEN 1 ELSE -1 END)::DOUBLE AS v FROM {side}_h GROUP BY ALL
+),
+{side}_norm AS (SELECT id, sqrt(sum(v * v)) AS n FROM {side}_bag GROUP BY id HAVING sum(v * v) > 0)"""
+        )
+    return ",\n".join(parts)
+
+
+def _dense_matches(salt: str, max_words: int | None, where: str) -> str:
+    return render(
+        "WITH "
+        + _TFIDF_CTES
+        + ",\n"
+        + _bag_ctes(salt, max_words)
+        + r""",
+dense_scores AS (
+  SELECT x.id AS a_id, y.id AS b_id, sum(x.v * y.v) / (na.n * nb.n) AS score
+  FROM a_bag x JOIN b_bag y USING (slot) JOIN a_norm na ON na.id = x.id JOIN b_norm nb ON nb.id = y.id
+  GROUP BY x.id, y.id, na.n, nb.n
+),
+dense_rows AS (
+  SELECT s.a_id AS product_a_id, bb.id AS product_b_id,
+         a.name AS product_a_name, bb.name AS product_b_name,
+         a.description AS product_a_description, bb.description AS product_b_description,
+         a.category AS product_a_category, bb.category AS product_b_category,
+         s.score, round(s.score, 2) AS match_score
+  FROM dense_scores s JOIN a ON a.id = s.a_id JOIN b ON b.rk = s.b_id
+  JOIN b_all bb ON bb.id = b.id AND bb.name IS NOT DISTINCT FROM b.name
+   AND bb.description IS NOT DISTINCT FROM b.description AND bb.category IS NOT DISTINCT FROM b.category
+)
+"""
+        + where
+    )
+
+
+THRESHOLD_COSINE_MATCH_RUN = _dense_matches("s:", None, "SELECT * FROM dense_rows WHERE round(score, 9) > 0.8")
+
+POOLED_ENCODER_MATCH_RUN = _dense_matches("t:", 512, "SELECT * FROM dense_rows WHERE round(score, 9) > 0.8")
+
+TOPK_COSINE_MATCH_RUN = _dense_matches(
+    "s:",
+    None,
+    """SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY product_a_id ORDER BY round(score, 9) DESC, product_b_id) AS rn
+  FROM dense_rows) WHERE rn <= 10 AND round(score, 9) >= 0.8""",
+)

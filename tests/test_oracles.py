@@ -18,6 +18,9 @@ from conftest import assert_same, duck, scale_dir
 CASES = {
     "tfidf_master_catalogue": (jobs.tfidf_master_catalogue, sql.TFIDF_MASTER_CATALOGUE),
     "tfidf_match_run": (jobs.tfidf_match_run, sql.TFIDF_MATCH_RUN),
+    "topk_cosine_match_run": (jobs.topk_cosine_match_run, sql.TOPK_COSINE_MATCH_RUN),
+    "threshold_cosine_match_run": (jobs.threshold_cosine_match_run, sql.THRESHOLD_COSINE_MATCH_RUN),
+    "pooled_encoder_match_run": (jobs.pooled_encoder_match_run, sql.POOLED_ENCODER_MATCH_RUN),
     "evaluate_match_runs": (jobs.evaluate_match_runs, sql.EVALUATE_MATCH_RUNS),
     "master_catalogue_by_model": (jobs.master_catalogue_by_model, sql.MASTER_CATALOGUE_BY_MODEL),
     "master_catalogue_distinct": (jobs.master_catalogue_distinct, sql.MASTER_CATALOGUE_DISTINCT),
@@ -77,6 +80,7 @@ def test_matches_duckdb(spark, name, scale):
 
 
 @pytest.mark.parametrize("name", ["tfidf_master_catalogue", "master_catalogue_by_model", "listing_snapshot_upsert",
+                                  "topk_cosine_match_run", "threshold_cosine_match_run",
                                   "match_run_validation", "ensemble_from_runs", "late_change_audit"])
 def test_odd_rows(spark, name):
     """The small table copy with NULLs, repeated rows and repeated keys."""

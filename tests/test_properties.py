@@ -8,6 +8,7 @@ import unicodedata
 from collections import Counter
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from catalink.functions.urls import url_domain
@@ -145,3 +146,25 @@ def test_learned_classifier_scores_every_candidate(spark):
     ).unionByName(labels.select("product_id", "listing_id")).distinct()
     assert scored.count() == cands.count()
     assert scored.where("probability < 0 OR probability > 1").count() == 0
+
+
+def test_ensemble_run_is_union_of_members(spark):
+    base = scale_dir("sf0.01")
+    members = {
+        "faiss": jobs.topk_cosine_match_run(spark, base),
+        "semantic": jobs.threshold_cosine_match_run(spark, base),
+        "bert": jobs.pooled_encoder_match_run(spark, base),
+    }
+    scores = {}
+    for m, df in members.items():
+        for r in df.select("product_a_id", "product_b_id", "score").collect():
+            scores.setdefault((r[0], r[1]), {})[m] = r[2]
+    ens = {(r[0], r[1]): r[2] for r in jobs.ensemble_match_run(spark, base)
+           .select("product_a_id", "product_b_id", "score").collect()}
+    assert set(ens) == set(scores)
+    weights = {"faiss": 0.45, "semantic": 0.5, "bert": 0.05}
+    for pair, s in ens.items():
+        found = scores[pair]
+        want = sum(weights[m] * v for m, v in found.items()) / sum(weights[m] for m in found)
+        assert s == pytest.approx(want, abs=1e-9)
+        assert min(found.values()) - 1e-9 <= s <= max(found.values()) + 1e-9
