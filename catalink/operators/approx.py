@@ -48,17 +48,13 @@ def heavy_seller_domains(seller: DataFrame, min_share: float = 0.01) -> DataFram
     by a third of all rows is reduced to one partial count per task, and the
     counts are exact, well inside the allowed error.
     """
+    total = float(seller.count())
     domains = seller.select(url_domain("seller_website").alias("domain"))
-    total = domains.agg(F.count(F.lit(1)).alias("_n"))
     counts = domains.where(F.col("domain") != "").groupBy("domain").agg(
         F.count(F.lit(1)).alias("c")
     )
-    return (
-        counts.crossJoin(total)
-        .where(F.col("c") >= F.lit(min_share) * F.col("_n"))
-        .select(
-            "domain",
-            F.col("c").cast("double").alias("approx_rows"),
-            (F.col("c") / F.col("_n")).alias("share"),
-        )
+    return counts.where(F.col("c") >= F.lit(min_share * total)).select(
+        "domain",
+        F.col("c").cast("double").alias("approx_rows"),
+        (F.col("c") / F.lit(total)).alias("share"),
     )

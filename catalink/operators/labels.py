@@ -85,11 +85,11 @@ def precision_recall_by_model(
         F.count_if(F.col("label") == F.lit(False)).alias("fp"),
         F.count_if(F.col("label").isNull()).alias("unlabelled"),
     )
-    n_true = t.agg(F.count_if(F.col("label")).alias("n_true"))
+    n_true = t.where(F.col("label")).count()
     out = (
         _models(spark, models)
         .join(scored, "model", "left")
-        .crossJoin(n_true)
+        .withColumn("n_true", F.lit(n_true))
         .na.fill(0, ["tp", "fp", "unlabelled"])
     )
     tp, fp = F.col("tp"), F.col("fp")
