@@ -8,6 +8,8 @@ working folder (``spark.checkpoint.dir``) and return the table read back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +23,9 @@ from catalink.sources.schemas import MODELS
 # ---------------------------------------------------------------- TF-IDF
 
 
-def tfidf_match_run(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+def tfidf_match_run(
+    spark: SparkSession, base_dir: str, output: str | None = None, stop_words: Sequence[str] = ()
+) -> DataFrame:
     """TF-IDF matches of A against B (vocabulary fitted on A), written out."""
     s = tables.setting(spark, base_dir, "tfidf")
     table = tfidf_match_table(
@@ -29,6 +33,7 @@ def tfidf_match_run(spark: SparkSession, base_dir: str, output: str | None = Non
         tables.seller_products(spark, base_dir),
         threshold=s["threshold"],
         max_terms=s["max_terms"] or 5000,
+        stop_words=stop_words,
         comparison=s["comparison"] or ">=",
     )
     return write_table(table, output, "tfidf_match_run")

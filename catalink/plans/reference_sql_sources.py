@@ -9,7 +9,7 @@ rather than repeat them.
 
 from __future__ import annotations
 
-from catalink.plans.reference_sql import render
+from catalink.plans.reference_sql import TFIDF_MASTER_CATALOGUE, render
 
 _MODELS = "('faiss', 'semantic', 'tfidf', 'bert', 'ensemble')"
 
@@ -315,3 +315,8 @@ WHERE rank <= 10 AND round(score, 9) >= 0.8"""
 
 SCORE_QUANTILE_EXACT = """SELECT model, count(*) AS n, list_sort(list(match_score)) AS sorted
 FROM match_runs WHERE match_score IS NOT NULL AND NOT isnan(match_score) GROUP BY model"""
+
+# The TF-IDF master catalogue with the feed applied to source B first.
+REFRESHED_MASTER_CATALOGUE = TFIDF_MASTER_CATALOGUE.replace(
+    "FROM seller_products", "FROM snapshot"
+).replace("WITH ", f"WITH snapshot AS ({LISTING_SNAPSHOT_UPSERT}), ", 1)

@@ -68,6 +68,7 @@ CASES = {
     "feed_listing_history": (feed.feed_listing_history, more.FEED_LISTING_HISTORY),
     "late_change_audit": (feed.late_change_audit, more.LATE_CHANGE_AUDIT),
     "stream_listing_snapshot": (streams.stream_listing_snapshot, more.LISTING_SNAPSHOT_UPSERT),
+    "refreshed_master_catalogue": (feed.refreshed_master_catalogue, more.REFRESHED_MASTER_CATALOGUE),
 }
 
 

@@ -242,3 +242,27 @@ def test_feed_merge_is_order_free_and_idempotent(spark):
 def test_normalized_name(spark):
     df = spark.createDataFrame([("  Ｆｏｏ　 Bar\t",), ("   ",), (None,)], "n string")
     assert [r[0] for r in df.select(normalized_name("n")).collect()] == ["foo bar", None, None]
+
+
+def test_history_merge_equals_full_history(spark):
+    from conftest import rows_of_spark, scale_dir
+
+    fd = spark.read.parquet(f"{scale_dir('sf0.01')}/listing_feed.parquet")
+    cut = fd.selectExpr("percentile_approx(ingest_time, 0.5)").first()[0]
+    first, second = fd.where(F.col("ingest_time") <= cut), fd.where(F.col("ingest_time") > cut)
+    merged = feed.merge_history(feed.listing_history(first), second)
+    whole = feed.listing_history(fd)
+    assert rows_of_spark(merged, whole.columns) == rows_of_spark(whole)
+
+
+def test_versioned_table_publishes_whole_versions(spark):
+    import tempfile
+
+    from catalink.sources import versions
+
+    root = tempfile.mkdtemp(prefix="versions-")
+    assert versions.latest_version(spark, root) is None
+    versions.publish(spark.range(3), root)
+    versions.publish(spark.range(5), root)
+    assert versions.committed_versions(spark, root) == [0, 1]
+    assert versions.latest_version(spark, root).count() == 5
