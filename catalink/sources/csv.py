@@ -41,3 +41,50 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType) -
         .csv(path)
     )
     return clean_strings(df)
+
+
+def load_sources(
+    spark: SparkSession, tech_uri: str, seller_uri: str, partitions: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Read both source exports (headed CSV on any Hadoop file system).
+
+    Storage credentials come from the cluster's configuration.  Multi-line
+    CSV cannot be split inside a file, so the tables are repartitioned to
+    ``partitions`` (default: the shuffle partition count) right after
+    reading; callers should persist them as Parquet before heavy use.
+    """
+    from catalink.sources.schemas import SELLER_PRODUCTS, TECH_PRODUCTS
+
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tech = read_csv(spark, tech_uri, TECH_PRODUCTS).repartition(n)
+    seller = read_csv(spark, seller_uri, SELLER_PRODUCTS).repartition(n)
+    return tech, seller
+
+
+def load_match_runs(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """Read one match-table export per model into one table with ``model``."""
+    from pyspark.sql import functions as F
+
+    from catalink.sources.schemas import MATCH_RUNS
+
+    per_model = T.StructType([f for f in MATCH_RUNS.fields if f.name != "model"])
+    parts = [read_csv(spark, path, per_model).withColumn("model", F.lit(model)) for model, path in paths.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.select(*[f.name for f in MATCH_RUNS.fields])
+
+
+def write_master_by_model(master: DataFrame, path: str) -> None:
+    """Write the master catalogue as headed CSV, one folder per model.
+
+    Dynamic partition overwrite replaces only the models present, so a
+    rerun after a stop neither loses nor duplicates a model's rows.
+    """
+    (
+        master.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .options(**_COMMON)
+        .partitionBy("model")
+        .csv(path)
+    )

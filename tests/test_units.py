@@ -266,3 +266,29 @@ def test_versioned_table_publishes_whole_versions(spark):
     versions.publish(spark.range(5), root)
     assert versions.committed_versions(spark, root) == [0, 1]
     assert versions.latest_version(spark, root).count() == 5
+
+
+def test_csv_exports_round_trip(spark):
+    import tempfile
+
+    from catalink.sources import csv
+
+    from catalink.sources.schemas import MATCH_RUNS
+
+    # Made-up rows with the characters CSV exports get wrong.
+    rows = [
+        (1, 2, 'a, "quoted"\nline', " lead", None, "d", "x\ty", "c", 0.85),
+        (2, 3, None, "N/A", "", "e", "ünï", None, None),
+    ]
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in MATCH_RUNS.fields if f.name != "model")
+    df = spark.createDataFrame(rows, schema)
+    folder = tempfile.mkdtemp(prefix="csv-")
+    csv.write_csv(df, f"{folder}/faiss")
+    csv.write_csv(df.where("product_a_id = 1"), f"{folder}/tfidf")
+    runs = csv.load_match_runs(spark, {"faiss": f"{folder}/faiss", "tfidf": f"{folder}/tfidf"})
+    got = sorted(tuple(r) for r in runs.collect())
+    assert got == [
+        ("faiss", 1, 2, 'a, "quoted"\nline', " lead", None, "d", "x\ty", "c", 0.85),
+        ("faiss", 2, 3, None, None, None, "e", "ünï", None, None),
+        ("tfidf", 1, 2, 'a, "quoted"\nline', " lead", None, "d", "x\ty", "c", 0.85),
+    ]
