@@ -137,7 +137,10 @@ def _prefix_postings(vectors: DataFrame, threshold: float, side: str) -> DataFra
 
 
 def cosine_join(
-    left: DataFrame, right: DataFrame, vocabulary: DataFrame, threshold: float
+    left: DataFrame,
+    right: DataFrame | None,
+    vocabulary: DataFrame,
+    threshold: float,
 ) -> DataFrame:
     """Exact TF-IDF cosine join of two sets of text vectors.
 
@@ -146,6 +149,10 @@ def cosine_join(
     is at least ``threshold - PRUNE_SLACK``; callers apply the exact rule.
     Requires ``threshold > 0``.  Terms are replaced by their integer
     position in rarest-first order, so every join after that is on numbers.
+
+    With ``right=None`` the set is joined with itself and each unordered
+    pair is scored once: only pairs with ``(a1, a2) <= (b1, b2)`` are
+    returned, self-pairs included.
     """
     if threshold <= 0:
         raise ValueError("the prefix filter needs a positive threshold")
@@ -154,15 +161,13 @@ def cosine_join(
         vocabulary.select("term", F.row_number().over(Window.orderBy("df", "term")).cast("int").alias("ord"))
     )
     la = cut_lineage(left.join(order, "term").select(*key_cols(), "ord", "weight"))
-    rb = cut_lineage(right.join(order, "term").select(*key_cols(), "ord", "weight"))
+    rb = la if right is None else cut_lineage(right.join(order, "term").select(*key_cols(), "ord", "weight"))
     pa = _prefix_postings(la, threshold, "a")
     pb = _prefix_postings(rb, threshold, "b")
-    candidates = (
-        pa.join(pb, "ord")
-        .where(F.col("r_a") * F.col("r_b") >= F.lit(threshold - PRUNE_SLACK))
-        .select("a1", "a2", "b1", "b2")
-        .distinct()
-    )
+    joined = pa.join(pb, "ord").where(F.col("r_a") * F.col("r_b") >= F.lit(threshold - PRUNE_SLACK))
+    if right is None:
+        joined = joined.where(F.struct("a1", "a2") <= F.struct("b1", "b2"))
+    candidates = joined.select("a1", "a2", "b1", "b2").distinct()
     full_a = la.select(F.col("tk1").alias("a1"), F.col("tk2").alias("a2"), "ord", F.col("weight").alias("wa"))
     full_b = rb.select(F.col("tk1").alias("b1"), F.col("tk2").alias("b2"), "ord", F.col("weight").alias("wb"))
     scored = (

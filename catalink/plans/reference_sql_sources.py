@@ -320,3 +320,31 @@ FROM match_runs WHERE match_score IS NOT NULL AND NOT isnan(match_score) GROUP B
 REFRESHED_MASTER_CATALOGUE = TFIDF_MASTER_CATALOGUE.replace(
     "FROM seller_products", "FROM snapshot"
 ).replace("WITH ", f"WITH snapshot AS ({LISTING_SNAPSHOT_UPSERT}), ", 1)
+
+# Near-duplicate listings: TF-IDF fitted on the listings themselves (one row
+# per listing id), every pair of listings compared through shared terms.
+WITHIN_SOURCE_DUPLICATES = render(
+    r"""WITH l AS (
+  SELECT listing_id AS id,
+         CASE WHEN product_name IN {tokens} THEN NULL ELSE product_name END AS name,
+         CASE WHEN description IN {tokens} THEN NULL ELSE description END AS description,
+         CASE WHEN main_category IN {tokens} THEN NULL ELSE main_category END AS category
+  FROM (SELECT DISTINCT ON (listing_id) * FROM seller_products
+        ORDER BY listing_id, product_name NULLS FIRST, description NULLS FIRST, main_category NULLS FIRST)
+),
+w AS (SELECT id, regexp_extract_all(lower(concat_ws(' ', name, description, category)), '[\p{L}\p{N}_]{2,}') AS w FROM l),
+t AS (
+  SELECT id, term, count(*) AS n FROM (
+    SELECT id, unnest(w || list_transform(range(1, len(w)), lambda i: w[i] || ' ' || w[i + 1])) AS term FROM w
+  ) GROUP BY id, term
+),
+vocab AS (
+  SELECT term, ln((1 + (SELECT count(*) FROM l)) / (1 + df)) + 1 AS idf
+  FROM (SELECT term, sum(n) AS cf, count(*) AS df FROM t GROUP BY term) ORDER BY cf DESC, term LIMIT 5000
+),
+raw AS (SELECT t.id, t.term, t.n * v.idf AS raw FROM t JOIN vocab v USING (term)),
+vec AS (SELECT id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY id)) AS wt FROM raw),
+s AS (SELECT x.id AS listing_id_1, y.id AS listing_id_2, sum(x.wt * y.wt) AS score
+      FROM vec x JOIN vec y ON x.term = y.term AND x.id < y.id GROUP BY ALL)
+SELECT * FROM s WHERE round(score, 9) >= 0.9"""
+)

@@ -69,6 +69,7 @@ CASES = {
     "late_change_audit": (feed.late_change_audit, more.LATE_CHANGE_AUDIT),
     "stream_listing_snapshot": (streams.stream_listing_snapshot, more.LISTING_SNAPSHOT_UPSERT),
     "refreshed_master_catalogue": (feed.refreshed_master_catalogue, more.REFRESHED_MASTER_CATALOGUE),
+    "within_source_duplicates": (linking.within_source_duplicates, more.WITHIN_SOURCE_DUPLICATES),
 }
 
 
@@ -81,7 +82,7 @@ def test_matches_duckdb(spark, name, scale):
 
 
 @pytest.mark.parametrize("name", ["tfidf_master_catalogue", "master_catalogue_by_model", "listing_snapshot_upsert",
-                                  "topk_cosine_match_run", "threshold_cosine_match_run",
+                                  "topk_cosine_match_run", "threshold_cosine_match_run", "within_source_duplicates",
                                   "match_run_validation", "ensemble_from_runs", "late_change_audit"])
 def test_odd_rows(spark, name):
     """The small table copy with NULLs, repeated rows and repeated keys."""
