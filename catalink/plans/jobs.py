@@ -233,6 +233,7 @@ def ensemble_match_run(spark: SparkSession, base_dir: str, output: str | None =
     """Weighted ensemble of the top-k, threshold and pooled-encoder matchers."""
     from catalink.plans.dense_matching import (
         ensemble_match_table,
+        scored_pairs,
         threshold_match_table,
         topk_match_table,
     )
@@ -241,9 +242,15 @@ def ensemble_match_run(spark: SparkSession, base_dir: str, output: str | None =
     sentence = _sentence_sides(spark, base_dir)
     pooled = _pooled_sides(spark, base_dir)
     f, s, b = settings["faiss"], settings["semantic"], settings["bert"]
+    # The two sentence-vector members share one tiled join.
+    shared = scored_pairs(sentence, min(f["threshold"], s["threshold"]))
     members = {
-        "faiss": topk_match_table(sentence, k=f["top_k"] or 10, threshold=f["threshold"], comparison=f["comparison"]),
-        "semantic": threshold_match_table(sentence, threshold=s["threshold"], comparison=s["comparison"]),
+        "faiss": topk_match_table(
+            sentence, k=f["top_k"] or 10, threshold=f["threshold"], comparison=f["comparison"], pairs=shared
+        ),
+        "semantic": threshold_match_table(
+            sentence, threshold=s["threshold"], comparison=s["comparison"], pairs=shared
+        ),
         "bert": threshold_match_table(pooled, threshold=b["threshold"], comparison=b["comparison"]),
     }
     weights = {name: settings[name]["ensemble_weight"] for name in members}

@@ -12,7 +12,6 @@ import os
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_FALLBACK: dict[int, str] = {}
@@ -52,18 +51,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return it.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` as Parquet in the shared folder and return it read back.
 
-    Reliable checkpoints survive executor loss, unlike local checkpoints,
-    and keep iterative plans (graph rounds, greedy rounds) from growing.
+    A written table survives executor loss (unlike cached or locally
+    checkpointed data), keeps iterative plans (graph rounds, greedy rounds)
+    from growing, and lets a result that several branches read be computed
+    once.  Parquet is columnar and compressed, so this is also cheaper than
+    an RDD checkpoint of serialized rows.
     """
-    shared_dir(df.sparkSession)
-    # Cache first: writing a checkpoint otherwise computes the plan twice.
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def table_path(base_dir: str, name: str) -> str:
