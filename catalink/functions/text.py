@@ -81,12 +81,16 @@ def full_text(name: Column | str, features: Column | str, fields: Sequence[str])
     return F.regexp_replace(joined, r"^\s+|\s+$", "")
 
 
-@pandas_udf(T.StringType())
-def nfkc(values: pd.Series) -> pd.Series:
-    """Unicode NFKC form of each string (Spark has no built-in for it)."""
+def _nfkc(values: pd.Series) -> pd.Series:
     return values.map(lambda v: None if v is None else unicodedata.normalize("NFKC", v))
 
 
+# Unicode NFKC form of each string (Spark has no built-in for it).  Marked
+# nondeterministic only so that filters on the result are not pushed below
+# it, which would run the UDF twice.
+nfkc = pandas_udf(_nfkc, T.StringType()).asNondeterministic()
+
+
 def normalized_name(c: Column | str) -> Column:
     """NFKC form, lower-cased, inner white-space runs collapsed, trimmed; NULL if empty."""
     n = F.regexp_replace(F.lower(nfkc(_col(c))), r"(?U)\s+", " ")

@@ -39,17 +39,21 @@ def band_keys(vectors: DataFrame, planes: np.ndarray, bands: int, rows: int) ->
         bits = (m @ planes.T >= 0).astype(np.int64).reshape(len(vecs), bands, rows)
         return pd.Series(list(bits @ weights), dtype=object)
 
-    return vectors.select("k1", "k2", F.posexplode(signature(F.col("vec"))).alias("band", "bucket"))
+    sig = signature.asNondeterministic()
+    return vectors.select("k1", "k2", F.posexplode(sig(F.col("vec"))).alias("band", "bucket"))
 
 
-@pandas_udf(T.DoubleType())
-def dot(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Dot product of two equal-length vector columns, batch at a time."""
+def _dot(a: pd.Series, b: pd.Series) -> pd.Series:
     if len(a) == 0:
         return pd.Series([], dtype=float)
     return pd.Series(np.einsum("ij,ij->i", np.stack(a.to_numpy()), np.stack(b.to_numpy())))
 
 
+# Dot product of two equal-length vector columns, batch at a time.  Marked
+# nondeterministic only so that the score filter is not pushed below it.
+dot = pandas_udf(_dot, T.DoubleType()).asNondeterministic()
+
+
 def lsh_cosine_join(
     left: DataFrame,
     right: DataFrame,
