@@ -78,7 +78,9 @@ def full_text(name: Column | str, features: Column | str, fields: Sequence[str])
         F.concat(F.lit(f"{f}: "), feats.getField(f)) for f in fields
     ]
     joined = F.concat_ws(" ", *parts)
-    return F.regexp_replace(joined, r"^\s+|\s+$", "")
+    # Unicode white space, plus the separator controls U+001C..U+001F that
+    # common string libraries also strip.
+    return F.regexp_replace(joined, r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$", "")
 
 
 def _nfkc(values: pd.Series) -> pd.Series:

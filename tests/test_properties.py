@@ -168,3 +168,33 @@ def test_ensemble_run_is_union_of_members(spark):
         want = sum(weights[m] * v for m, v in found.items()) / sum(weights[m] for m in found)
         assert s == pytest.approx(want, abs=1e-9)
         assert min(found.values()) - 1e-9 <= s <= max(found.values()) + 1e-9
+
+
+def test_full_text_matches_python(spark):
+    from catalink.plans import preparation
+
+    base = scale_dir("sf0.01")
+    recs = {("a", r.record_id): r for r in preparation.canonical_tech_records(spark, base).collect()}
+    recs.update({("b", r.record_id): r for r in preparation.canonical_seller_records(spark, base).collect()})
+    got = [(r.source, r.record_id, r.full_text) for r in preparation.full_text(spark, base).collect()]
+    assert len(got) == 2100
+    for source, rid, text in got:
+        r = recs[(source, rid)]
+        parts = [r.name or ""] + [f"{k}: {v}" for k, v in r.features.asDict().items() if v is not None]
+        assert text == " ".join(parts).strip()
+
+
+def test_hourly_counts_ignore_session_time_zone(spark):
+    from catalink.streaming.feed_streams import hourly_counts
+
+    base = scale_dir("sf0.01")
+    changes = spark.read.parquet(f"{base}/listing_feed.parquet")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc = sorted((r[0], r[1], r[2]) for r in hourly_counts(changes).collect())
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        other = sorted((r[0], r[1], r[2]) for r in hourly_counts(changes).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == other
