@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from catalink.operators import consolidate, evaluate, matches
 from catalink.plans.output import write_table
 from catalink.plans.tfidf_matching import tfidf_master, tfidf_match_table
+from catalink.session import cut_lineage, scratch_path
 from catalink.sources import tables
 from catalink.sources.schemas import MODELS
 
@@ -93,22 +94,21 @@ def category_crosswalk(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def evaluate_match_runs(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
-    """Evaluation report; writes the comparison table, the agreement matrix
-    and the consensus figures as three tables, returns the combined view."""
-    runs = _runs(spark, base_dir).cache()
-    root = output
-    if root is not None:
-        write_table(evaluate.model_comparison(runs), f"{root}/model_comparison", "model_comparison")
-        write_table(evaluate.agreement_matrix(runs), f"{root}/agreement_matrix", "agreement_matrix")
-        write_table(evaluate.all_model_consensus(runs), f"{root}/all_model_consensus", "consensus")
-        report = write_table(evaluate.evaluate_runs(runs), f"{root}/report", "report")
-    else:
-        from catalink.session import scratch_path
-
-        base = scratch_path(spark, "evaluate_match_runs")
-        return evaluate_match_runs(spark, base_dir, base)
-    runs.unpersist()
-    return report
+    """Evaluation report over the stored runs.
+
+    Writes the model comparison table, the agreement matrix and the
+    consensus figures as three tables below ``output``, then the combined
+    report built from those small tables, and returns the report.  The
+    columns the figures need are materialised once and read by all three.
+    """
+    root = output or scratch_path(spark, "evaluate_match_runs")
+    runs = cut_lineage(
+        _runs(spark, base_dir).select("model", "product_a_name", "product_b_name", "match_score"), "runs"
+    )
+    comparison = write_table(evaluate.model_comparison(runs), f"{root}/model_comparison", "model_comparison")
+    matrix = write_table(evaluate.agreement_matrix(runs), f"{root}/agreement_matrix", "agreement_matrix")
+    consensus = write_table(evaluate.all_model_consensus(runs), f"{root}/all_model_consensus", "consensus")
+    return write_table(evaluate.report(comparison, matrix, consensus), f"{root}/report", "report")
 
 
 def match_details(spark: SparkSession, base_dir: str) -> DataFrame:
