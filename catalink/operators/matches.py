@@ -28,6 +28,16 @@ MATCH_TABLE_COLUMNS = (
 )
 
 
+def match_score(score: F.Column) -> F.Column:
+    """The score rounded to 2 places, after rounding to 9 places.
+
+    Rounding to 9 places first removes summation noise, so a score that is
+    a two-place tie (such as 0.975) rounds the same way whatever engine or
+    summation order produced it.
+    """
+    return F.round(F.round(score, 9), 2)
+
+
 def passes(score: F.Column, threshold: float, comparison: str) -> F.Column:
     """Threshold rule on the score rounded to 9 places (``>=`` or ``>``)."""
     r = F.round(score, 9)
@@ -65,7 +75,7 @@ def expand_text_pairs(pairs: DataFrame, a_records: DataFrame, b_records: DataFra
     return joined.select(
         *MATCH_TABLE_COLUMNS[:-2],
         "score",
-        F.round("score", 2).alias("match_score"),
+        match_score(F.col("score")).alias("match_score"),
     )
 
 

@@ -72,7 +72,7 @@ tfidf_matches AS (
          a.name AS product_a_name, bb.name AS product_b_name,
          a.description AS product_a_description, bb.description AS product_b_description,
          a.category AS product_a_category, bb.category AS product_b_category,
-         s.score, round(s.score, 2) AS match_score
+         s.score, round(round(s.score, 9), 2) AS match_score
   FROM scores s JOIN a ON a.id = s.a_id JOIN b ON b.rk = s.b_id
   JOIN b_all bb ON bb.id = b.id AND bb.name IS NOT DISTINCT FROM b.name
    AND bb.description IS NOT DISTINCT FROM b.description AND bb.category IS NOT DISTINCT FROM b.category
@@ -320,7 +320,7 @@ dense_rows AS (
          a.name AS product_a_name, bb.name AS product_b_name,
          a.description AS product_a_description, bb.description AS product_b_description,
          a.category AS product_a_category, bb.category AS product_b_category,
-         s.score, round(s.score, 2) AS match_score
+         s.score, round(round(s.score, 9), 2) AS match_score
   FROM dense_scores s JOIN a ON a.id = s.a_id JOIN b ON b.rk = s.b_id
   JOIN b_all bb ON bb.id = b.id AND bb.name IS NOT DISTINCT FROM b.name
    AND bb.description IS NOT DISTINCT FROM b.description AND bb.category IS NOT DISTINCT FROM b.category

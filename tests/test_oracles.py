@@ -82,7 +82,9 @@ def test_matches_duckdb(spark, name, scale):
 
 
 @pytest.mark.parametrize("name", ["tfidf_master_catalogue", "master_catalogue_by_model", "listing_snapshot_upsert",
+                                  "canonical_seller_records", "canonical_tech_records",
                                   "topk_cosine_match_run", "threshold_cosine_match_run", "within_source_duplicates",
+                                  "pooled_encoder_match_run", "tfidf_match_run",
                                   "match_run_validation", "ensemble_from_runs", "late_change_audit"])
 def test_odd_rows(spark, name):
     """The small table copy with NULLs, repeated rows and repeated keys."""
