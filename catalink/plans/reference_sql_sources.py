@@ -304,14 +304,22 @@ _EMB = """WITH u AS (
   FROM u a JOIN u b ON a.vec_id % 2 = 0 AND b.vec_id % 2 = 1 AND len(a.e) = len(b.e)
 )"""
 
-EMBEDDING_THRESHOLD_JOIN = _EMB + " SELECT * FROM s WHERE round(score, 9) > 0.8"
+def embedding_threshold_join_sql(threshold: float = 0.8) -> str:
+    return _EMB + f" SELECT * FROM s WHERE round(score, 9) > {threshold!r}"
 
-EMBEDDING_TOPK_JOIN = (
-    _EMB
-    + """ SELECT vec_id_a, vec_id_b, rank::INT AS rank, score FROM (
+
+def embedding_topk_join_sql(k: int = 10, threshold: float = 0.8) -> str:
+    return (
+        _EMB
+        + f""" SELECT vec_id_a, vec_id_b, rank::INT AS rank, score FROM (
   SELECT *, row_number() OVER (PARTITION BY vec_id_a ORDER BY round(score, 9) DESC, vec_id_b) AS rank FROM s)
-WHERE rank <= 10 AND round(score, 9) >= 0.8"""
-)
+WHERE rank <= {k} AND round(score, 9) >= {threshold!r}"""
+    )
+
+
+EMBEDDING_THRESHOLD_JOIN = embedding_threshold_join_sql()
+
+EMBEDDING_TOPK_JOIN = embedding_topk_join_sql()
 
 SCORE_QUANTILE_EXACT = """SELECT model, count(*) AS n, list_sort(list(match_score)) AS sorted
 FROM match_runs WHERE match_score IS NOT NULL AND NOT isnan(match_score) GROUP BY model"""

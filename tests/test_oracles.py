@@ -87,3 +87,15 @@ def test_odd_rows(spark, name):
     job, statement = CASES[name]
     base = scale_dir("odd")
     assert_same(job(spark, base), duck(base), statement)
+
+
+@pytest.mark.parametrize("threshold", [0.8, 0.2, 0.05])
+def test_embedding_joins(spark, threshold):
+    from catalink.plans import features
+
+    base = scale_dir("sf0.01")
+    con = duck(base)
+    assert_same(features.embedding_threshold_join(spark, base, threshold=threshold), con,
+                more.embedding_threshold_join_sql(threshold))
+    assert_same(features.embedding_topk_join(spark, base, threshold=threshold), con,
+                more.embedding_topk_join_sql(10, threshold))
