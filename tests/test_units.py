@@ -292,3 +292,16 @@ def test_csv_exports_round_trip(spark):
         ("faiss", 2, 3, None, None, None, "e", "ünï", None, None),
         ("tfidf", 1, 2, 'a, "quoted"\nline', " lead", None, "d", "x\ty", "c", 0.85),
     ]
+
+
+def test_next_in_order_spans_partitions(spark):
+    """A key holding most rows is split over range partitions; the next row
+    across a partition boundary must still be found."""
+    from pyspark.sql import Window
+
+    rows = [(1, i, i * 10) for i in range(300)] + [(k, i, i) for k in range(2, 40) for i in range(3)]
+    df = spark.createDataFrame(rows, "key long, pos long, v long")
+    got = {(r.key, r.pos): r.nxt for r in feed.next_in_order(df, "key", ["pos"], "v", "nxt").collect()}
+    want_df = df.withColumn("nxt", F.lead("v").over(Window.partitionBy("key").orderBy("pos")))
+    want = {(r.key, r.pos): r.nxt for r in want_df.collect()}
+    assert got == want
