@@ -9,7 +9,7 @@ rather than repeat them.
 
 from __future__ import annotations
 
-from catalink.plans.reference_sql import TFIDF_MASTER_CATALOGUE, render
+from catalink.plans.duckdb_statements import TFIDF_MASTER_CATALOGUE, render
 
 _MODELS = "('faiss', 'semantic', 'tfidf', 'bert', 'ensemble')"
 

@@ -11,8 +11,8 @@ from __future__ import annotations
 import pytest
 
 from catalink.plans import feed, jobs, linking, preparation, profiling, review, streams
-from catalink.plans import reference_sql as sql
-from catalink.plans import reference_sql_sources as more
+from catalink.plans import duckdb_statements as sql
+from catalink.plans import duckdb_statements_more as more
 from conftest import assert_same, duck, scale_dir
 
 CASES = {
