@@ -98,3 +98,14 @@ def normalized_name(c: Column | str) -> Column:
     n = F.regexp_replace(F.lower(nfkc(_col(c))), r"(?U)\s+", " ")
     n = F.regexp_replace(n, r"^ | $", "")
     return F.when(n != "", n)
+
+
+def english_stop_words() -> list[str]:
+    """Spark's English stop-word list, for the ``stop_words`` parameters.
+
+    The TF-IDF jobs default to no stop words; pass this list to drop common
+    English words before terms and word pairs are formed.
+    """
+    from pyspark.ml.feature import StopWordsRemover
+
+    return StopWordsRemover.loadDefaultStopWords("english")

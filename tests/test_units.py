@@ -305,3 +305,12 @@ def test_next_in_order_spans_partitions(spark):
     want_df = df.withColumn("nxt", F.lead("v").over(Window.partitionBy("key").orderBy("pos")))
     want = {(r.key, r.pos): r.nxt for r in want_df.collect()}
     assert got == want
+
+
+def test_stop_words_are_removed_before_pairs(spark):
+    from catalink.functions.text import english_stop_words
+
+    stop = english_stop_words()
+    assert "the" in stop and "widget" not in stop
+    df = spark.createDataFrame([("The red and the blue widget",)], "t string")
+    assert df.select(terms("t", stop)).first()[0] == ["red", "blue", "widget", "red blue", "blue widget"]
