@@ -99,3 +99,11 @@ def test_embedding_joins(spark, threshold):
                 more.embedding_threshold_join_sql(threshold))
     assert_same(features.embedding_topk_join(spark, base, threshold=threshold), con,
                 more.embedding_topk_join_sql(10, threshold))
+
+
+@pytest.mark.parametrize("name", ["tfidf_master_catalogue", "topk_cosine_match_run", "ensemble_from_runs",
+                                  "within_source_duplicates", "listing_snapshot_upsert"])
+def test_smallest_scale(spark, name):
+    job, statement = CASES[name]
+    base = scale_dir("sf0.001")
+    assert_same(job(spark, base), duck(base), statement)
