@@ -341,3 +341,11 @@ TOPK_COSINE_MATCH_RUN = _dense_matches(
   SELECT *, row_number() OVER (PARTITION BY product_a_id ORDER BY round(score, 9) DESC, product_b_id) AS rn
   FROM dense_rows) WHERE rn <= 10 AND round(score, 9) >= 0.8""",
 )
+
+
+TFIDF_VOCABULARY = render(
+    "WITH "
+    + _TFIDF_CTES
+    + """ SELECT term, row_number() OVER (ORDER BY cf DESC, term)::INT AS rank, cf::BIGINT AS cf, df::BIGINT AS df, idf
+FROM vocab"""
+)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pytest
 
-from catalink.plans import feed, jobs, linking, preparation, profiling, review, streams
+from catalink.plans import features, feed, jobs, linking, preparation, profiling, review, streams
 from catalink.plans import duckdb_statements as sql
 from catalink.plans import duckdb_statements_more as more
 from conftest import assert_same, duck, scale_dir
@@ -18,6 +18,7 @@ from conftest import assert_same, duck, scale_dir
 CASES = {
     "tfidf_master_catalogue": (jobs.tfidf_master_catalogue, sql.TFIDF_MASTER_CATALOGUE),
     "tfidf_match_run": (jobs.tfidf_match_run, sql.TFIDF_MATCH_RUN),
+    "tfidf_vocabulary": (features.tfidf_vocabulary, sql.TFIDF_VOCABULARY),
     "topk_cosine_match_run": (jobs.topk_cosine_match_run, sql.TOPK_COSINE_MATCH_RUN),
     "threshold_cosine_match_run": (jobs.threshold_cosine_match_run, sql.THRESHOLD_COSINE_MATCH_RUN),
     "pooled_encoder_match_run": (jobs.pooled_encoder_match_run, sql.POOLED_ENCODER_MATCH_RUN),
