@@ -349,3 +349,23 @@ TFIDF_VOCABULARY = render(
     + """ SELECT term, row_number() OVER (ORDER BY cf DESC, term)::INT AS rank, cf::BIGINT AS cf, df::BIGINT AS df, idf
 FROM vocab"""
 )
+
+
+TFIDF_TERMS = render(
+    "WITH "
+    + _TFIDF_CTES
+    + r""",
+b_rows AS (
+  SELECT id, row_number() OVER () AS rid,
+         regexp_extract_all(lower(concat_ws(' ', name, description, category)), '[\p{L}\p{N}_]{2,}') AS w
+  FROM b_all
+),
+b_row_terms AS (
+  SELECT id, term, count(*)::BIGINT AS n FROM (
+    SELECT id, rid, unnest(w || list_transform(range(1, len(w)), lambda i: w[i] || ' ' || w[i + 1])) AS term
+    FROM b_rows
+  ) GROUP BY id, rid, term
+)
+SELECT 'a' AS source, id AS record_id, term, n::BIGINT AS n FROM a_terms
+UNION ALL SELECT 'b', id, term, n FROM b_row_terms"""
+)
