@@ -351,21 +351,33 @@ FROM vocab"""
 )
 
 
-TFIDF_TERMS = render(
-    "WITH "
-    + _TFIDF_CTES
-    + r""",
+
+# Terms of every source row; repeated B rows keep their own row id.
+_ROW_TERMS = r""",
 b_rows AS (
   SELECT id, row_number() OVER () AS rid,
          regexp_extract_all(lower(concat_ws(' ', name, description, category)), '[\p{L}\p{N}_]{2,}') AS w
   FROM b_all
 ),
-b_row_terms AS (
-  SELECT id, term, count(*)::BIGINT AS n FROM (
+row_terms AS (
+  SELECT 'a' AS source, id, id AS rid, term, n FROM a_terms
+  UNION ALL
+  SELECT 'b', id, rid, term, count(*) AS n FROM (
     SELECT id, rid, unnest(w || list_transform(range(1, len(w)), lambda i: w[i] || ' ' || w[i + 1])) AS term
     FROM b_rows
   ) GROUP BY id, rid, term
 )
-SELECT 'a' AS source, id AS record_id, term, n::BIGINT AS n FROM a_terms
-UNION ALL SELECT 'b', id, term, n FROM b_row_terms"""
+"""
+
+TFIDF_TERMS = render(
+    "WITH " + _TFIDF_CTES + _ROW_TERMS + "SELECT source, id AS record_id, term, n::BIGINT AS n FROM row_terms"
+)
+
+TFIDF_VECTORS = render(
+    "WITH "
+    + _TFIDF_CTES
+    + _ROW_TERMS
+    + """, weighted AS (SELECT t.*, t.n * v.idf AS raw FROM row_terms t JOIN vocab v USING (term))
+SELECT source, id AS record_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY source, id, rid)) AS weight
+FROM weighted"""
 )

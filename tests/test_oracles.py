@@ -20,6 +20,7 @@ CASES = {
     "tfidf_match_run": (jobs.tfidf_match_run, sql.TFIDF_MATCH_RUN),
     "tfidf_vocabulary": (features.tfidf_vocabulary, sql.TFIDF_VOCABULARY),
     "tfidf_terms": (features.tfidf_terms, sql.TFIDF_TERMS),
+    "tfidf_vectors": (features.tfidf_vectors, sql.TFIDF_VECTORS),
     "topk_cosine_match_run": (jobs.topk_cosine_match_run, sql.TOPK_COSINE_MATCH_RUN),
     "threshold_cosine_match_run": (jobs.threshold_cosine_match_run, sql.THRESHOLD_COSINE_MATCH_RUN),
     "pooled_encoder_match_run": (jobs.pooled_encoder_match_run, sql.POOLED_ENCODER_MATCH_RUN),
