@@ -39,16 +39,18 @@ PRUNE_SLACK = 1e-6
 def distinct_texts(records: DataFrame, text_col: str = "text") -> DataFrame:
     """Collapse records to distinct texts with their multiplicity.
 
-    Returns ``tk1, tk2, text, mult``.  The texts are spread over all shuffle
+    Returns ``tk1, tk2, text, mult``.  Copies are counted inside each task
+    before the shuffle, so a text on a third of the rows costs no task more
+    than others.  The distinct texts are then spread over all shuffle
     partitions (an explicit partition count is never coalesced), because
     the next steps (word splitting, hashing, encoding) are CPU-bound per
     text and a few megabytes of text can still be minutes of work.
     """
     n = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        records.repartition(n, text_col)
-        .groupBy(text_col)
+        records.groupBy(text_col)
         .agg(F.count(F.lit(1)).alias("mult"))
+        .repartition(n, text_col)
         .select(*text_key(F.col(text_col)), F.col(text_col).alias("text"), "mult")
     )
 

@@ -75,7 +75,7 @@ def tfidf_vectors(spark: SparkSession, base_dir: str, stop_words: Sequence[str]
 def _dense_per_record(spark: SparkSession, base_dir: str, encode) -> DataFrame:
     recs = _records(spark, base_dir)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = recs.select(*key_cols(), "text").repartition(n, *key_cols()).dropDuplicates(key_cols())
+    texts = recs.select(*key_cols(), "text").dropDuplicates(key_cols()).repartition(n, *key_cols())
     vecs = encode(texts).select(*key_cols(), "vector")
     return _per_record(recs, vecs, ["vector"])
 

@@ -154,6 +154,20 @@ def test_tiled_join_equals_brute_force(spark):
     assert got == want
 
 
+def test_tiles_meet_without_adaptive_merging(spark):
+    """Tiles of both sides reach one task on their own, not because adaptive
+    execution merges small shuffles into one partition."""
+    rng = random.Random(6)
+    rows = [(i, [rng.gauss(0, 1) for _ in range(4)]) for i in range(60)]
+    a, b = _vectors(spark, rows), _vectors(spark, rows)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        got = dense.cosine_tiles(a, b, 0.999999, tile_rows=8).where("l1 = r1").count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert got == 60
+
+
 def test_ensemble_hand_check(spark):
     runs = spark.createDataFrame(
         [("faiss", 1, 2, 0.90), ("semantic", 1, 2, 0.90), ("bert", 1, 2, 0.84), ("bert", 1, 2, 0.80),
@@ -196,8 +210,7 @@ def test_greedy_assignment_matches_sequential(spark):
     pairs = {(rng.randint(0, 15), rng.randint(0, 15)): round(rng.random(), 2) for _ in range(80)}
     rows = [("m", a, b, s) for (a, b), s in pairs.items()]
     df = spark.createDataFrame(rows, "model string, a long, b long, s double")
-    key = F.struct(-F.col("s"), F.col("a"), F.col("b"))
-    got = {(r.a, r.b) for r in graph.greedy_assignment(df, "a", "b", key, ["model"]).collect()}
+    got = {(r.a, r.b) for r in graph.greedy_assignment(df, "a", "b", "s", ["model"]).collect()}
     used_a, used_b, want = set(), set(), set()
     for (a, b), s in sorted(pairs.items(), key=lambda kv: (-kv[1], kv[0][0], kv[0][1])):
         if a not in used_a and b not in used_b:
@@ -207,6 +220,31 @@ def test_greedy_assignment_matches_sequential(spark):
     assert got == want
 
 
+def test_components_of_a_long_shuffled_chain(spark, monkeypatch):
+    """Rounds grow with the logarithm of a chain's length in any id order,
+    and ids above 2**53 survive."""
+    ids = list(range(2**60, 2**60 + 1000))
+    random.Random(4).shuffle(ids)
+    rounds = []
+    step = graph._small_star
+    monkeypatch.setattr(graph, "_small_star", lambda *a: rounds.append(1) or step(*a))
+    df = spark.createDataFrame(list(zip(ids, ids[1:])), "src long, dst long")
+    got = graph.connected_components(df).collect()
+    assert len(got) == 1000 and {r.label for r in got} == {2**60}
+    assert len(rounds) < 20
+
+
+def test_greedy_assignment_of_a_block_of_equal_scores(spark, monkeypatch):
+    m = 60
+    df = spark.range(m).selectExpr("id as a").crossJoin(spark.range(m).selectExpr("id + 100 as b"))
+    df = df.selectExpr("a", "b", "0.9D as s")
+    rounds = []
+    step = graph._equal_blocks
+    monkeypatch.setattr(graph, "_equal_blocks", lambda *a: rounds.append(1) or step(*a))
+    got = {(r.a, r.b) for r in graph.greedy_assignment(df, "a", "b", "s").collect()}
+    assert got == {(i, i + 100) for i in range(m)} and len(rounds) == 1
+
+
 def test_feed_merge_is_order_free_and_idempotent(spark):
     ts = "timestamp"
     seller = spark.createDataFrame(
