@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catalink.llm import packing, token_store as store
+from catalink.llm import near_duplicates as near, packing, token_store as store
 from catalink.session import scratch_path, table_path
 
 
@@ -19,6 +19,11 @@ def word_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def byte_tokenizer() -> str:
+    """Path of the byte-level vocabulary, which keeps every character."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents packed into sequences of at most 4096 tokens."""
     return packing.pack_documents(_table(spark, base_dir, "documents"), word_tokenizer())
@@ -29,3 +34,8 @@ def token_store(spark: SparkSession, base_dir: str) -> DataFrame:
     path = scratch_path(spark, "token_store")
     store.write_token_store(_table(spark, base_dir, "documents"), path, word_tokenizer())
     return store.read_token_store(spark, path, with_ids=False)
+
+
+def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Components of documents whose five-word shingles overlap by 85 percent."""
+    return near.near_duplicates(_table(spark, base_dir, "documents"))
