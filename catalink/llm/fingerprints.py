@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from catalink.llm.tokens import text_slices
-from catalink.llm.words import hash_words, min_hashes, permutations, shingle_hashes
+from catalink.llm.words import Words, min_hashes, permutations, shingle_hashes
 
 FUNCTIONS, WIDTH, BAND_ROWS = 64, 5, 4
 
@@ -27,7 +27,8 @@ def fingerprint(texts: Sequence[str]) -> np.ndarray:
     out = np.full((len(texts), FUNCTIONS), 0xFFFFFFFF, np.uint32)
     functions = permutations(FUNCTIONS)
     for a, b in text_slices(texts):
-        words, bounds, _, _ = hash_words(texts[a:b])
+        found = Words(texts[a:b])
+        words, bounds = found.hashes, found.bounds
         runs = shingle_hashes(np.insert(words, np.repeat(bounds[:-1], WIDTH - 1), 0), WIDTH)
         for i, (start, stop) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
             if stop > start:

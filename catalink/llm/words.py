@@ -19,7 +19,7 @@ _BASE = 0x9E3779B97F4A7C15
 _U = np.uint64
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=4)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64."""
     def run(base: int) -> np.ndarray:
@@ -47,24 +47,37 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> _U(31))
 
 
-def hash_words(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the words of all texts in a row, the ``len(texts) + 1`` bounds
-    of each text's words, and each word's first and last byte (exclusive)
-    within its text."""
-    raw = [t.encode("utf-8", "surrogatepass") for t in texts]
-    data = np.frombuffer(b" ".join([b"", *raw, b""]), np.uint8)
-    values, space = _byte_tables()
-    size = 1 << max(16, int(len(data)).bit_length())
-    power, inverse = (p[: len(data)] for p in _powers(size))
-    gap = space[data]
-    edges = np.flatnonzero(gap[1:] != gap[:-1]) + 1
-    starts, ends = edges[::2], edges[1::2]
-    total = np.cumsum(values[data] * power)
-    words = mix((total[ends - 1] - total[starts - 1]) * inverse[starts])
-    begin = np.cumsum([1] + [len(r) + 1 for r in raw])
-    bounds = np.searchsorted(starts, begin)
-    base = np.repeat(begin[:-1], np.diff(bounds))
-    return words, bounds, starts - base, ends - base
+class Words:
+    """Words of some texts in a row: their hashes, the ``len(texts) + 1``
+    ``bounds`` of each text's words, and where they start and end in ``data``,
+    the bytes of all texts with one space around each (text ``i`` from ``begin[i]``)."""
+
+    def __init__(self, texts: Sequence[str]):
+        raw = [t.encode("utf-8", "surrogatepass") for t in texts]
+        self.data = np.frombuffer(b" ".join([b"", *raw, b""]), np.uint8)
+        values, space = _byte_tables()
+        size = 1 << max(16, int(len(self.data)).bit_length())
+        power, inverse = (p[: len(self.data)] for p in _powers(size))
+        gap = space[self.data]
+        edges = np.flatnonzero(gap[1:] != gap[:-1]) + 1
+        self.starts, self.ends = edges[::2], edges[1::2]
+        total = np.cumsum(values[self.data] * power)
+        self.hashes = mix((total[self.ends - 1] - total[self.starts - 1]) * inverse[self.starts])
+        self.begin = np.cumsum([1] + [len(r) + 1 for r in raw])
+        self.bounds = np.searchsorted(self.starts, self.begin)
+
+    def characters(self) -> tuple[np.ndarray, np.ndarray]:
+        """Start and end of each word in code points of its own text."""
+        count = np.cumsum((self.data & 0xC0) != 0x80)
+        first = np.repeat(count[self.begin[:-1] - 1], np.diff(self.bounds))
+        return count[self.starts] - 1 - first, count[self.ends - 1] - first
+
+
+def run_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of each run ``words[start:end]`` of word hashes, whatever its length."""
+    power, inverse = (p[: len(words)] for p in _powers(1 << max(16, len(words).bit_length())))
+    total = np.concatenate([[_U(0)], np.cumsum(words * power)])
+    return mix((total[ends] - total[starts]) * inverse[starts])
 
 
 def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
@@ -80,12 +93,13 @@ def shingle_sets(texts: Sequence[str], width: int = 5) -> Iterator[np.ndarray]:
     """Per text its distinct word shingles as sorted hashes; fewer words make
     one shingle, and a text without words has none."""
     for a, b in text_slices(texts):
-        words, bounds, _, _ = hash_words(texts[a:b])
+        found = Words(texts[a:b])
+        words, bounds = found.hashes, found.bounds
         runs = shingle_hashes(words, width)
         for start, stop in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
             if stop - start >= width:
-                found = np.sort(runs[start : stop - width + 1])
-                yield found[np.insert(found[1:] != found[:-1], 0, True)]
+                own = np.sort(runs[start : stop - width + 1])
+                yield own[np.insert(own[1:] != own[:-1], 0, True)]
             elif stop > start:
                 # Its length keeps a short text apart from every full shingle.
                 yield shingle_hashes(words[start:stop], stop - start) ^ _U(stop - start)
