@@ -50,10 +50,13 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_passages(
-    documents: DataFrame, min_words: int = 20, id_col: str = "doc_id", text_col: str = "text"
+    documents: DataFrame, min_words: int = 25, least_words: int = 4, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Passages of at least ``min_words`` words that occurred before.
 
+    Sentences of fewer than ``least_words`` words recur by chance: they belong
+    to a passage but do not count towards ``min_words``.
+
     Returns ``doc_id, start, stop`` (code points, end exclusive), ``n_words``
     and ``first_id``, the document that keeps the passage's first sentence.
     Rows with a NULL id or text have no passages.  Rows that repeat an id count
@@ -75,8 +78,9 @@ def repeated_passages(
         repeats.withColumn("run", F.col("at") - F.row_number().over(order))
         .groupBy("doc_id", "run")
         .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("n_words").alias("n_words"),
-             F.min_by("first.doc_id", "at").alias("first_id"))
-        .where(F.col("n_words") >= min_words).drop("run")
+             F.min_by("first.doc_id", "at").alias("first_id"),
+             F.sum(F.when(F.col("n_words") >= least_words, F.col("n_words"))).alias("counted"))
+        .where(F.col("counted") >= min_words).drop("run", "counted")
     )
 
 
