@@ -8,7 +8,7 @@ the text's start, so that texts of a few words compare as well as long ones.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,7 @@ from catalink.llm.tokens import text_slices
 from catalink.llm.words import Words, min_hashes, permutations, shingle_hashes
 
 FUNCTIONS, WIDTH, BAND_ROWS = 64, 5, 4
+_ROWS = 500  # texts taken out of a batch at once
 
 
 def fingerprint(texts: Sequence[str]) -> np.ndarray:
@@ -37,24 +38,24 @@ def fingerprint(texts: Sequence[str]) -> np.ndarray:
     return out
 
 
-def with_fingerprints(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``<column>_fingerprint``, as hex digits, for each text column.
+def fingerprint_texts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``rows`` with the fingerprints of the text columns, as hex digits, in their place.
 
-    A NULL text counts as empty.  A text that occurs in several places of a
-    batch, such as in two columns of neighbouring rows, is hashed once.
+    A NULL text counts as empty.  The order of rows in a partition is kept.
     """
-
-    @F.arrow_udf("array<string>")
-    def of_texts(*texts: pa.Array) -> pa.Array:
-        places: dict[str, int] = {}
-        order = [[places.setdefault(t, len(places)) for t in column.to_pylist()] for column in texts]
-        hexed = [row.tobytes().hex() for row in fingerprint(list(places))]
-        return pa.array([[hexed[i] for i in row] for row in zip(*order)], pa.list_(pa.string()))
-
-    found = of_texts(*(F.coalesce(F.col(c), F.lit("")) for c in columns))
-    return rows.withColumn("_fingerprints", found).select(
-        *rows.columns, *(F.col("_fingerprints")[i].alias(f"{c}_fingerprint") for i, c in enumerate(columns))
-    )
+    names = rows.columns
+
+    def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _ROWS):
+                part = batch.slice(start, _ROWS)
+                arrays = list(part.columns)
+                for name in columns:
+                    texts = [t or "" for t in part.column(names.index(name)).to_pylist()]
+                    arrays[names.index(name)] = pa.array([row.tobytes().hex() for row in fingerprint(texts)])
+                yield pa.RecordBatch.from_arrays(arrays, names)
+
+    return rows.mapInArrow(replace, rows.schema)
 
 
 @F.arrow_udf(DoubleType())
