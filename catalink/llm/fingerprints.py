@@ -41,21 +41,36 @@ def fingerprint(texts: Sequence[str]) -> np.ndarray:
 def fingerprint_texts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``rows`` with the fingerprints of the text columns, as hex digits, in their place.
 
-    A NULL text counts as empty.  The order of rows in a partition is kept.
+    Adds ``near_<column>`` for each further column, its likeness to the first
+    one, and ``near_next``, the likeness of the first column to that of the
+    next row of the partition (NULL for the last row).  A NULL text counts as
+    empty.  The order of rows in a partition is kept.
     """
     names = rows.columns
+    added = [f"near_{c}" for c in columns[1:]]
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, last = None, np.empty((0, FUNCTIONS), np.uint32)
         for batch in batches:
             for start in range(0, batch.num_rows, _ROWS):
                 part = batch.slice(start, _ROWS)
                 arrays = list(part.columns)
+                found = []
                 for name in columns:
-                    texts = [t or "" for t in part.column(names.index(name)).to_pylist()]
-                    arrays[names.index(name)] = pa.array([row.tobytes().hex() for row in fingerprint(texts)])
-                yield pa.RecordBatch.from_arrays(arrays, names)
-
-    return rows.mapInArrow(replace, rows.schema)
+                    found.append(fingerprint([t or "" for t in part.column(names.index(name)).to_pylist()]))
+                    arrays[names.index(name)] = pa.array([row.tobytes().hex() for row in found[-1]])
+                arrays += [pa.array((found[0] == other).mean(1)) for other in found[1:]]
+                ready = pa.Table.from_arrays(arrays, [*names, *added])
+                ready = pa.concat_tables([held, ready]) if held else ready
+                own = np.concatenate([last, found[0]])
+                held, last = ready.slice(ready.num_rows - 1), own[-1:]
+                near = pa.array((own[:-1] == own[1:]).mean(1))
+                yield from ready.slice(0, len(near)).append_column("near_next", near).combine_chunks().to_batches()
+        if held:
+            yield from held.append_column("near_next", pa.array([None], pa.float64())).combine_chunks().to_batches()
+
+    schema = [f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema]
+    return rows.mapInArrow(replace, ", ".join([*schema, *(f"`{c}` double" for c in [*added, "near_next"])]))
 
 
 @F.arrow_udf(DoubleType())
