@@ -159,9 +159,11 @@ def train_words(texts: Sequence[str], labels: np.ndarray, passes: int = 10, rate
 def train(texts: Sequence[str], labels: np.ndarray, share: float) -> ToxicityModel:
     """Fit on texts labelled 0 or 1; ``share`` of all documents is toxic.
 
-    The weights of the worst words are fitted on every other text, described
-    by a word model of the remaining ones; the final word model takes all.
+    The weights of the worst words are fitted on a random half of the texts,
+    described by a word model of the other half; the final word model takes all.
     """
+    order = np.random.default_rng(2).permutation(len(texts))
+    texts, labels = [texts[i] for i in order], labels[order]
     words = train_words(texts[::2], labels[::2])
     seen = ToxicityModel(words, np.zeros(WORST + 1)).worst_words(texts[1::2])
     x, every, labels = np.column_stack([np.ones(len(seen)), seen]), labels, labels[1::2]
