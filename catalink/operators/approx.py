@@ -23,7 +23,7 @@ def approx_distinct_names(seller: DataFrame, rsd: float = 0.01) -> DataFrame:
     ``rsd`` is the sketch's relative standard deviation; 0.01 keeps the
     error under 5% with wide margin.
     """
-    name = F.lower(F.trim(F.col("product_name")))
+    name = F.lower(F.regexp_replace("product_name", r"(?U)^\s+|\s+$", ""))
     usable = F.when(name != "", name)
     return seller.groupBy("main_category").agg(
         F.approx_count_distinct(usable, rsd).cast("double").alias("approx_names")

@@ -1,7 +1,7 @@
 """Readers for the catalogue tables stored as Parquet, one folder per table.
 
-Every reader applies the declared schema, so a file with extra columns or a
-different physical type fails early instead of silently changing results.
+Every reader returns the declared columns in their declared types: other
+columns of a file are left unread, and a missing column fails at once.
 Only the projected columns are read from Parquet (column pruning), and
 filters placed on the returned DataFrame reach the scan.
 """
