@@ -42,7 +42,14 @@ def tfidf_match_run(
 
 def tfidf_master_catalogue(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Master catalogue built from TF-IDF matches (the flagship job)."""
-    master = tfidf_master(tables.tech_products(spark, base_dir), tables.seller_products(spark, base_dir))
+    s = tables.setting(spark, base_dir, "tfidf")
+    master = tfidf_master(
+        tables.tech_products(spark, base_dir),
+        tables.seller_products(spark, base_dir),
+        threshold=s["threshold"],
+        max_terms=s["max_terms"] or 5000,
+        comparison=s["comparison"] or ">=",
+    )
     return write_table(master, output, "tfidf_master_catalogue")
 
 
