@@ -146,8 +146,7 @@ def unmatched_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unique_unmatched(spark: SparkSession, base_dir: str) -> DataFrame:
     a, b, runs = _sources(spark, base_dir)
-    u = consolidate.unique_unmatched(consolidate.unmatched_parts(a, b, runs, MODELS))
-    return u.select("model", "name", "origin", "description", "url")
+    return consolidate.unmatched_names(a, b, runs, MODELS).select("model", "name", "origin", "description", "url")
 
 
 def master_catalogue_by_model(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
