@@ -34,6 +34,15 @@ _SELLER_COLS = (
 _CLEAN_TECH = "SELECT product_id, " + ", ".join(_clean(c) for c in _TECH_COLS) + " FROM tech_products"
 _CLEAN_SELLER = "SELECT listing_id, " + ", ".join(_clean(c) for c in _SELLER_COLS) + " FROM seller_products"
 
+#: The tables as a CSV export of them is loaded.
+CLEAN_TECH = render(_CLEAN_TECH.replace("FROM ", "FROM main."))
+CLEAN_SELLER = render(_CLEAN_SELLER.replace("FROM ", "FROM main."))
+CLEAN_RUNS = render(
+    "SELECT model, product_a_id, product_b_id, match_score, "
+    + ", ".join(_clean(f"product_{side}_{c}") for side in "ab" for c in ("name", "description", "category"))
+    + " FROM main.match_runs"
+)
+
 INGEST_TECH_PRODUCTS = render(
     f"""WITH c AS ({_CLEAN_TECH})
 SELECT *, description IS NULL AS description_missing, url IS NULL AS url_missing,

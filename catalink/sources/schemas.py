@@ -90,6 +90,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "match_runs": MATCH_RUNS,
     "listing_feed": LISTING_FEED,
     "pair_labels": PAIR_LABELS,
+    "reviewed_pairs": PAIR_LABELS,
     "matcher_settings": MATCHER_SETTINGS,
     "embeddings": EMBEDDINGS,
 }

@@ -45,6 +45,11 @@ def pair_labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "pair_labels")
 
 
+def all_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reviewer verdicts of both review tables."""
+    return pair_labels(spark, base_dir).unionByName(read_table(spark, base_dir, "reviewed_pairs"))
+
+
 def matcher_settings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "matcher_settings")
 

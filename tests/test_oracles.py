@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pytest
 
-from catalink.plans import features, feed, jobs, linking, preparation, profiling, review, streams
+from catalink.plans import exports, features, feed, jobs, linking, preparation, profiling, review, streams
 from catalink.plans import duckdb_statements as sql
 from catalink.plans import duckdb_statements_more as more
 from conftest import assert_same, duck, scale_dir
@@ -72,6 +72,8 @@ CASES = {
     "late_change_audit": (feed.late_change_audit, more.LATE_CHANGE_AUDIT),
     "stream_listing_snapshot": (streams.stream_listing_snapshot, more.LISTING_SNAPSHOT_UPSERT),
     "refreshed_master_catalogue": (feed.refreshed_master_catalogue, more.REFRESHED_MASTER_CATALOGUE),
+    "master_catalogue_csv_export": (exports.master_catalogue_csv_export, exports.MASTER_CATALOGUE_CSV_EXPORT),
+    "run_report_from_csv_exports": (exports.run_report_from_csv_exports, exports.RUN_REPORT),
     "within_source_duplicates": (linking.within_source_duplicates, more.WITHIN_SOURCE_DUPLICATES),
 }
 
