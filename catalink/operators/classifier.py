@@ -17,13 +17,14 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalink.functions.missing import clean
 from catalink.functions.text import normalized_name, words
 from catalink.functions.urls import url_domain
 from catalink.operators.labels import truth
+from catalink.session import cut_lineage
 from catalink.sources.schemas import MODELS
 
 PAIR = ["product_id", "listing_id"]
@@ -114,3 +115,44 @@ def learned_matches(
     feats = pair_features(candidate_pairs(runs, labels), runs, tech, seller, models)
     model = train(feats, truth(labels), models)
     return score(model, feats)
+
+
+def held_out_predictions(
+    runs: DataFrame, labels: DataFrame, tech: DataFrame, seller: DataFrame, held_out: Column
+) -> tuple[DataFrame, dict[bool, int]]:
+    """Train on the decided pairs outside ``held_out`` and predict those inside.
+
+    Returns ``product_id, listing_id, label, predicted`` for every held-out
+    pair, and how many pairs of each label were trained on.  Without training
+    pairs of both labels the prediction is the one label seen, or false.
+    """
+    decided = cut_lineage(truth(labels).withColumn("_test", F.coalesce(held_out, F.lit(False))), "decided_pairs")
+    train_pairs, test_pairs = decided.where(~F.col("_test")), decided.where("_test")
+    trained = {r["label"]: r["count"] for r in train_pairs.groupBy("label").count().collect()}
+    if len(trained) < 2:
+        return test_pairs.select(*PAIR, "label", F.lit(True in trained).alias("predicted")), trained
+    features = cut_lineage(pair_features(decided.select(*PAIR), runs, tech, seller), "pair_features")
+    model = train(features, train_pairs.select(*PAIR, "label"))
+    scored = score(model, features).select(*[F.col(c).alias(f"_{c}") for c in PAIR], "is_match")
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in PAIR]
+    return test_pairs.join(scored, same).select(*PAIR, "label", F.col("is_match").alias("predicted")), trained
+
+
+def accuracy(predictions: DataFrame, trained: dict[bool, int]) -> DataFrame:
+    """One row of counts and accuracy, beside always guessing the commoner training label."""
+    label, predicted = F.col("label"), F.col("predicted")
+    guess = trained.get(True, 0) > trained.get(False, 0)
+    counts = predictions.agg(
+        F.lit(sum(trained.values())).cast("bigint").alias("n_train"),
+        F.count(F.lit(1)).alias("n_test"),
+        F.count_if(predicted & label).alias("tp"),
+        F.count_if(predicted & ~label).alias("fp"),
+        F.count_if(~predicted & label).alias("fn"),
+        F.count_if(~predicted & ~label).alias("tn"),
+        F.count_if(label == guess).alias("_guessed"),
+    )
+    return counts.select(
+        "n_train", "n_test", "tp", "fp", "fn", "tn",
+        F.try_divide(F.col("tp") + F.col("tn"), "n_test").alias("accuracy"),
+        F.try_divide("_guessed", "n_test").alias("baseline_accuracy"),
+    )

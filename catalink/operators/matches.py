@@ -9,6 +9,8 @@ as repeated output rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,12 +50,15 @@ def passes(score: F.Column, threshold: float, comparison: str) -> F.Column:
     raise ValueError(f"unknown comparison {comparison!r}")
 
 
-def expand_text_pairs(pairs: DataFrame, a_records: DataFrame, b_records: DataFrame) -> DataFrame:
+def expand_text_pairs(
+    pairs: DataFrame, a_records: DataFrame, b_records: DataFrame, keep: Sequence[str] = ()
+) -> DataFrame:
     """Turn ``a1, a2, b1, b2, score`` into a detailed match table.
 
     ``a_records`` / ``b_records`` carry ``record_id, name, description,
     category, tk1, tk2``.  Every A record and every B record carrying the
-    texts of a pair gives a row.
+    texts of a pair gives a row.  Record columns named by ``keep`` are added
+    as ``product_a_<column>`` and ``product_b_<column>``.
     """
     a = a_records.select(
         F.col("tk1").alias("a1"),
@@ -62,6 +67,7 @@ def expand_text_pairs(pairs: DataFrame, a_records: DataFrame, b_records: DataFra
         F.col("name").alias("product_a_name"),
         F.col("description").alias("product_a_description"),
         F.col("category").alias("product_a_category"),
+        *[F.col(c).alias(f"product_a_{c}") for c in keep],
     )
     b = b_records.select(
         F.col("tk1").alias("b1"),
@@ -70,12 +76,14 @@ def expand_text_pairs(pairs: DataFrame, a_records: DataFrame, b_records: DataFra
         F.col("name").alias("product_b_name"),
         F.col("description").alias("product_b_description"),
         F.col("category").alias("product_b_category"),
+        *[F.col(c).alias(f"product_b_{c}") for c in keep],
     )
     joined = pairs.join(a, ["a1", "a2"]).join(b, ["b1", "b2"])
     return joined.select(
         *MATCH_TABLE_COLUMNS[:-2],
         "score",
         match_score(F.col("score")).alias("match_score"),
+        *[f"product_{side}_{c}" for c in keep for side in "ab"],
     )
 
 

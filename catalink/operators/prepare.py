@@ -113,29 +113,37 @@ def canonical_records(df: DataFrame, mode: str) -> DataFrame:
     raise ValueError(f"unknown mode {mode!r}; expected 'tech' or 'seller'")
 
 
-def tech_match_records(tech: DataFrame, description_col: str = "description") -> DataFrame:
+def _cleaned(df: DataFrame, keep: Sequence[str]) -> DataFrame:
+    return clean_strings(df, [c for c in df.columns if c not in keep])
+
+
+def tech_match_records(tech: DataFrame, description_col: str = "description", keep: Sequence[str] = ()) -> DataFrame:
     """Source A rows as ``record_id, name, description, category, text``.
 
     ``text`` is the match text of name, description (or another description
     column such as ``filled_description``) and category.  Values are
-    cleaned of missing tokens.
+    cleaned of missing tokens.  Columns named by ``keep`` follow unchanged.
     """
-    t = clean_strings(tech)
+    t = _cleaned(tech, keep)
     return t.select(
         F.col("product_id").alias("record_id"),
         "name",
         F.col(description_col).alias("description"),
         "category",
         match_text("name", description_col, "category").alias("text"),
+        *keep,
     )
 
 
-def seller_match_records(seller: DataFrame, category_col: str | None = "main_category") -> DataFrame:
+def seller_match_records(
+    seller: DataFrame, category_col: str | None = "main_category", keep: Sequence[str] = ()
+) -> DataFrame:
     """Source B rows as ``record_id, name, description, category, text``.
 
     ``category_col=None`` leaves the category out of the text and details.
+    Columns named by ``keep`` follow unchanged.
     """
-    s = clean_strings(seller)
+    s = _cleaned(seller, keep)
     cat = F.col(category_col) if category_col else F.lit(None).cast("string")
     parts = ["product_name", "description"] + ([category_col] if category_col else [])
     return s.select(
@@ -144,4 +152,5 @@ def seller_match_records(seller: DataFrame, category_col: str | None = "main_cat
         "description",
         cat.alias("category"),
         match_text(*parts).alias("text"),
+        *keep,
     )

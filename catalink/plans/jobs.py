@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalink.operators import consolidate, evaluate, matches
+from catalink.operators.profile import block_key
 from catalink.plans.output import write_table
 from catalink.plans.tfidf_matching import tfidf_master, tfidf_match_table
 from catalink.session import cut_lineage, scratch_path
@@ -40,6 +41,36 @@ def tfidf_match_run(
     return write_table(table, output, "tfidf_match_run")
 
 
+def blocked_tfidf_match_run(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """TF-IDF matches whose two names begin with the same word, and their share of all matches.
+
+    Tells what matching only within blocks of equal first words would lose:
+    ``recall`` divides these matches by all.  Writes the matches and a report
+    of one row (``exact_rows, blocked_rows, recall``) below ``output``.
+    """
+    root = output or scratch_path(spark, "blocked_tfidf_match_run")
+    s = tables.setting(spark, base_dir, "tfidf")
+    exact = cut_lineage(
+        tfidf_match_table(
+            tables.tech_products(spark, base_dir).withColumn("block", block_key("name")),
+            tables.seller_products(spark, base_dir).withColumn("block", block_key("product_name")),
+            threshold=s["threshold"], max_terms=s["max_terms"] or 5000, comparison=s["comparison"] or ">=",
+            keep=["block"],
+        ),
+        "exact_matches",
+    )
+    same = F.col("product_a_block") == F.col("product_b_block")
+    figures = exact.agg(F.count(F.lit(1)).alias("exact_rows"), F.count_if(same).alias("blocked_rows"))
+    report = write_table(
+        figures.withColumn("recall", F.try_divide("blocked_rows", "exact_rows")), f"{root}/report", "report"
+    )
+    blocked = exact.where(same).select(
+        *matches.MATCH_TABLE_COLUMNS, F.col("product_a_block").alias("block_key"),
+        F.lit(report.first()["recall"]).cast("double").alias("recall"),
+    )
+    return write_table(blocked, f"{root}/matches", "matches")
+
+
 def tfidf_master_catalogue(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Master catalogue built from TF-IDF matches (the flagship job)."""
     s = tables.setting(spark, base_dir, "tfidf")

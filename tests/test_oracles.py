@@ -74,6 +74,7 @@ CASES = {
     "refreshed_master_catalogue": (feed.refreshed_master_catalogue, more.REFRESHED_MASTER_CATALOGUE),
     "master_catalogue_csv_export": (exports.master_catalogue_csv_export, exports.MASTER_CATALOGUE_CSV_EXPORT),
     "run_report_from_csv_exports": (exports.run_report_from_csv_exports, exports.RUN_REPORT),
+    "catalogue_refresh_changes": (feed.catalogue_refresh_changes, feed.CATALOGUE_REFRESH_CHANGES),
     "within_source_duplicates": (linking.within_source_duplicates, more.WITHIN_SOURCE_DUPLICATES),
 }
 
