@@ -31,6 +31,15 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Ta
         yield pa.Table.from_batches(held)
 
 
+def some_groups(bounds: np.ndarray, rows: int) -> Iterator[np.ndarray]:
+    """``bounds`` in runs of whole groups that hold about ``rows`` rows each."""
+    first = 0
+    while first < len(bounds) - 1:
+        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + rows, "right")) - 1)
+        yield bounds[first : last + 1]
+        first = last
+
+
 def group_bounds(*keys: np.ndarray) -> np.ndarray:
     """Starts of the runs of equal keys, and the number of rows."""
     change = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])

@@ -16,13 +16,14 @@ components over a fixed size are split into tiles that compare two parts each.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalink.llm.groups import components, group_bounds, whole_groups
+from catalink.llm.groups import components, group_bounds, some_groups, whole_groups
 from catalink.llm.words import min_hashes, mix, permutations, shingle_sets
 from catalink.operators.graph import connected_components
 from catalink.session import cut_lineage
@@ -32,6 +33,7 @@ COORDINATES, MATCHES = 48, 30
 POSTED = COORDINATES - MATCHES + 1
 #: Rows of a posting, and documents of a component, that one tile part holds.
 POSTING_TILE, DOCUMENT_TILE = 4096, 768
+_ROWS = 500  # texts taken out of a batch at once
 _LINKS = "src long, dst long"
 
 
@@ -41,7 +43,7 @@ def signatures(documents: DataFrame, width: int) -> DataFrame:
     functions = permutations(COORDINATES)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(start, _ROWS) for whole in batches for start in range(0, whole.num_rows, _ROWS)):
             sizes, sums, minima = [], [], np.full((batch.num_rows, COORDINATES), 0, np.uint32)
             for i, shingles in enumerate(shingle_sets(batch.column(1).to_pylist(), width)):
                 sizes.append(len(shingles))
@@ -139,6 +141,14 @@ def _count_collisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield from _forest(ids, a, b)
 
 
+def _sets_by_group(texts: pa.ChunkedArray, bounds: np.ndarray, width: int) -> Iterator[tuple[int, int, list[np.ndarray]]]:
+    """Start, stop and shingle sets of each group of texts."""
+    for some in some_groups(bounds, _ROWS):
+        sets = shingle_sets(texts.slice(some[0], some[-1] - some[0]).to_pylist(), width)
+        for start, stop in zip(some[:-1].tolist(), some[1:].tolist()):
+            yield start, stop, list(islice(sets, stop - start))
+
+
 def _confirm(share: int, width: int):
     """Links between documents of a component whose full shingle sets agree."""
 
@@ -146,11 +156,8 @@ def _confirm(share: int, width: int):
         for table in whole_groups(batches, 3):
             keys = [table.column(i).to_numpy() for i in range(3)]
             part, ids = table.column(3).to_numpy(), table.column(4).to_numpy()
-            sets = list(shingle_sets(table.column(5).to_pylist(), width))
             a, b = [], []
-            bounds = group_bounds(*keys)
-            for start, stop in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
-                inside = sets[start:stop]
+            for start, stop, inside in _sets_by_group(table.column(5), group_bounds(*keys), width):
                 shared = shared_shingles(inside)
                 size = np.array([len(s) for s in inside])
                 union = size[:, None] + size[None] - shared

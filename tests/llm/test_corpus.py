@@ -10,6 +10,7 @@ import re
 import numpy as np
 
 from catalink.llm import chat, decontamination, fingerprints, html_text, near_duplicates, personal_data, repeated_passages, toxicity
+from catalink.llm.groups import some_groups
 from catalink.llm.queries import byte_tokenizer
 
 RNG = random.Random(7)
@@ -179,3 +180,10 @@ def test_toxicity_on_unseen_texts(spark):
     assert np.mean([(got[i] >= 0.3) == (i % 4 == 0) for i in range(400, 700)]) > 0.95
     assert got[900] == got[901] < 0.3
     assert toxicity.fit_toxicity(docs, labels.limit(0)).score(["x"])[0] < 0.01
+
+
+def test_runs_of_groups_hold_every_group_once():
+    bounds = np.array([0, 1, 3, 4, 14, 15])
+    runs = [run.tolist() for run in some_groups(bounds, 4)]
+    assert runs == [[0, 1, 3, 4], [4, 14], [14, 15]]
+    assert list(some_groups(np.array([0]), 4)) == []
