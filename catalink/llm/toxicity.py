@@ -74,7 +74,7 @@ class ToxicityModel:
     def worst_words(self, texts: Sequence[str]) -> np.ndarray:
         """The ``WORST`` highest word logits of each text, highest first; 0 where there are fewer words."""
         out = np.zeros((len(texts), WORST))
-        for a, b in text_slices(texts, 1_000_000):
+        for a, b in text_slices(texts, 250_000):
             data, starts, ends, bounds = _letters(texts[a:b])
             total, count = np.zeros(len(starts)), np.zeros(len(starts))
             for length, bucket in _buckets(data):
@@ -210,6 +210,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text_col: str = "
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(shared.value.score(texts.to_pylist()))
+        # Texts leave the batch some at a time, which bounds a worker's memory.
+        parts = [shared.value.score(texts.slice(i, 500).to_pylist()) for i in range(0, len(texts), 500)]
+        return pa.array(np.concatenate([np.empty(0), *parts]))
 
     return documents.withColumn("toxicity", score(F.coalesce(F.col(text_col), F.lit(""))))

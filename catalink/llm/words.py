@@ -92,7 +92,7 @@ def shingle_hashes(words: np.ndarray, width: int) -> np.ndarray:
 def shingle_sets(texts: Sequence[str], width: int = 5) -> Iterator[np.ndarray]:
     """Per text its distinct word shingles as sorted hashes; fewer words make
     one shingle, and a text without words has none."""
-    for a, b in text_slices(texts):
+    for a, b in text_slices(texts, 500_000):
         found = Words(texts[a:b])
         words, bounds = found.hashes, found.bounds
         runs = shingle_hashes(words, width)
