@@ -7,7 +7,8 @@ passages share only common words with the benchmark.  Common words alone lift
 no item to the threshold, so the rarer words' impacts, summed for all passages
 and items at once, show which passages can find anything; others are skipped.  Retrieved items are then compared word by
 word: the shares of the item's question and of its answer that occur in the
-document in runs of words.
+document in runs of words.  Words are compared in any case and without the
+punctuation around them, so a copy in capitals or with other marks is found.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalink.llm.tokens import gather, text_slices
-from catalink.llm.words import Words, shingle_hashes
+from catalink.llm.words import BareWords, shingle_hashes
 
 #: BM25 parameters, and postings in a block that share one upper bound.
 K1, B, BLOCK = 1.2, 0.75, 32
@@ -35,7 +36,7 @@ class ItemIndex:
 
     def __init__(self, ids: Sequence[int], texts: Sequence[str], run: int, threshold: float):
         self.ids = np.array(ids, np.int64)
-        words = Words(texts)
+        words = BareWords(texts)
         sizes = np.diff(words.bounds)
         owner = np.repeat(np.arange(len(texts)), sizes)
         pairs, counts = np.unique(np.stack([words.hashes, owner.astype(np.uint64)]), axis=1, return_counts=True)
@@ -64,9 +65,8 @@ class ItemIndex:
             self.common[term] = True
         # Question: all sentences but the last; answer: the last one.
         self.parts = []
-        ends = np.isin(words.data[words.ends - 1], np.frombuffer(b".!?", np.uint8))
         for start, stop in zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist()):
-            cut = np.flatnonzero(ends[start : stop - 1])
+            cut = np.flatnonzero(words.closes[start : max(start, stop - 1)])
             middle = start + int(cut[-1]) + 1 if len(cut) else stop
             spans = [(a, b, min(run, b - a)) for a, b in ((start, middle), (middle, stop)) if b > a]
             self.parts.append([(width, shingle_hashes(words.hashes[a:b], width)) for a, b, width in spans])
@@ -158,7 +158,7 @@ def _search(shared, threshold: float, share: float):
             ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             rows = []
             for a, b in text_slices(texts):
-                words = Words(texts[a:b])
+                words = BareWords(texts[a:b])
                 term = index.places(words.hashes)
                 # Passages of ``window`` words, each beginning in the middle of the last one.
                 size = np.diff(words.bounds)

@@ -8,6 +8,8 @@ Python code runs for single words.
 
 from __future__ import annotations
 
+import sys
+import unicodedata
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
@@ -40,6 +42,13 @@ def _byte_tables() -> tuple[np.ndarray, np.ndarray]:
     return (lower + 1).astype(_U), space
 
 
+@lru_cache(maxsize=1)
+def _character_kinds() -> np.ndarray:
+    """For each code point: 0 for punctuation, white space and controls, 1 for other symbols, 2 for the rest."""
+    kinds = {"P": 0, "Z": 0, "C": 0, "S": 1}
+    return np.array([kinds.get(unicodedata.category(chr(c))[0], 2) for c in range(sys.maxunicode + 1)], np.uint8)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every bit of a 64-bit value over all bits."""
     x = (x ^ (x >> _U(30))) * _U(0xBF58476D1CE4E5B9)
@@ -61,11 +70,15 @@ class Words:
         gap = space[self.data]
         edges = np.flatnonzero(gap[1:] != gap[:-1]) + 1
         self.starts, self.ends = edges[::2], edges[1::2]
+        self._trim(texts)
         total = np.cumsum(values[self.data] * power)
         self.hashes = mix((total[self.ends - 1] - total[self.starts - 1]) * inverse[self.starts])
         self.begin = np.cumsum([1] + [len(r) + 1 for r in raw])
         self.bounds = np.searchsorted(self.starts, self.begin)
 
+    def _trim(self, texts: Sequence[str]) -> None:
+        """Leaves words as they are."""
+
     def characters(self) -> tuple[np.ndarray, np.ndarray]:
         """Start and end of each word in code points of its own text."""
         count = np.cumsum((self.data & 0xC0) != 0x80)
@@ -73,6 +86,32 @@ class Words:
         return count[self.starts] - 1 - first, count[self.ends - 1] - first
 
 
+class BareWords(Words):
+    """Words in any case and without the punctuation and symbols around them.
+
+    A word of symbols alone, like a plus sign, stays; punctuation alone is no
+    word.  ``closes`` tells after which words a sentence ends.
+    """
+
+    def __init__(self, texts: Sequence[str]):
+        super().__init__([t.casefold() for t in texts])
+
+    def _trim(self, texts: Sequence[str]) -> None:
+        points = np.frombuffer(" ".join(["", *texts, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
+        kinds = np.repeat(_character_kinds()[points], np.diff(np.append(np.flatnonzero((self.data & 0xC0) != 0x80), len(self.data))))
+        heads, tails = self.starts, self.ends
+        starts, ends = heads.copy(), heads.copy()
+        for kind in (1, 2):  # letters and digits, where a word has any, overrule symbols
+            solid = np.flatnonzero(kinds >= kind)
+            first, last = np.searchsorted(solid, heads), np.searchsorted(solid, tails)
+            some = last > first
+            starts[some], ends[some] = solid[first[some]], solid[last[some] - 1] + 1
+        kept = ends > starts
+        self.starts, self.ends = starts[kept], ends[kept]
+        stops = np.cumsum(np.isin(self.data, np.frombuffer(b".!?", np.uint8)))
+        self.closes = stops[np.append(heads[kept][1:], len(self.data)) - 1] > stops[self.ends - 1]
+
+
 def run_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each run ``words[start:end]`` of word hashes, whatever its length."""
     power, inverse = (p[: len(words)] for p in _powers(1 << max(16, len(words).bit_length())))

@@ -121,9 +121,12 @@ def test_leaks_are_found(spark):
     texts[3] = (3, f"{prose(150)} {items[5][1]} {prose(500)}")
     texts[9] = (9, items[7][1].upper().replace(" ", "\n"))
     texts[11] = (11, None)
+    # Deliberately damaged copy: capitals, and marks behind words and apart from them.
+    items.append((31, "Der große Hund läuft über die Straße nach Hause. Wer sieht ihn jetzt dort?"))
+    texts[13] = (13, f"{prose(80)} " + items[-1][1].upper().replace("HUND", "«HUND» ,").replace("?", "?&&&") + f" {prose(80)}")
     bench = spark.createDataFrame(items, "item_id long, text string")
     found = decontamination.find_leaks(documents(spark, texts), bench)
-    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(3, 5)} | ({(9, 7)} if items[7][1].isascii() else set())
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(3, 5), (9, 7), (13, 31)}
     assert decontamination.find_leaks(documents(spark, texts), bench.limit(0)).count() == 0
 
 
