@@ -1,10 +1,11 @@
-"""Passages that repeat across a corpus, found by hashing their sentences.
-
-Texts are cut into units: lines, and sentences within them.  A unit's digest
-ignores case and white space.  Digests are grouped over the whole corpus, and
-the first occurrence (by document id, then place) of each is kept.  Any other
-occurrence is a repeat, and repeats in a row that together have enough words
-are a repeated passage, reported by its offsets in the original text.
+"""Passages that repeat across a corpus, found word by word.
+
+A passage repeats if every window of some number of words in it occurred
+before, wherever its sentences and lines begin and end; case and white space
+do not matter.  Only windows that can repeat are compared.  To tell which, each
+window is known by the least hash among the shorter runs of words inside it, its
+mark.  Equal windows have equal marks and neighbours mostly share theirs, so
+there are few marks, and windows whose mark occurs once are left out.
 """
 
 from __future__ import annotations
@@ -17,70 +18,107 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalink.llm.tokens import text_slices
-from catalink.llm.words import Words, run_hashes
+from catalink.llm.words import Words, run_hashes, shingle_hashes
 from catalink.session import cut_lineage
 
-_UNIT = "doc_id long, at int, digest long, n_words int, start int, stop int"
+_MARK = "doc_id long, mark long, again boolean"
+_WINDOW = "doc_id long, at int, digest long, start int, stop int"
+_ROWS = 500  # texts taken out of a batch at once
 
 
-def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, texts = batch.column(0), batch.column(1).to_pylist()
+def _marked(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray, np.ndarray, np.ndarray]]:
+    """Some rows at a time: their words, and the first word, row and mark of each window of ``size`` words."""
+    run = (size + 1) // 2
+    for batch in (whole.slice(start, _ROWS) for whole in batches for start in range(0, whole.num_rows, _ROWS)):
+        texts = batch.column(1).to_pylist()
         for a, b in text_slices(texts):
             words = Words(texts[a:b])
-            count = len(words.starts)
-            if not count:
+            count = np.maximum(np.diff(words.bounds) - size + 1, 0)
+            if not count.any():
                 continue
-            # A unit ends with . ! or ?, before a line break, and with its text.
-            lines = np.cumsum(words.data == 10)
-            closes = np.isin(words.data[words.ends - 1], np.frombuffer(b".!?", np.uint8))
-            closes[:-1] |= lines[words.starts[1:]] != lines[words.ends[:-1] - 1]
-            closes[words.bounds[1:][np.diff(words.bounds) > 0] - 1] = True
-            stops = np.flatnonzero(closes) + 1
-            starts = np.concatenate([[0], stops[:-1]])
-            owner = np.searchsorted(words.bounds, starts, "right") - 1
-            first, last = words.characters()
-            place = np.arange(len(starts)) - np.searchsorted(starts, words.bounds[:-1])[owner]
+            least, width = shingle_hashes(words.hashes, run), 1
+            while width < size - run + 1:
+                step = min(width, size - run + 1 - width)
+                least = np.minimum(least[: len(least) - step], least[step:])
+                width += step
+            owner = np.repeat(np.arange(b - a), count)
+            first = np.arange(len(owner)) + np.repeat(words.bounds[:-1] - (np.cumsum(count) - count), count)
+            yield batch.slice(a, b - a), words, first, owner, least[first].view(np.int64)
+
+
+def _marks(size: int):
+    """Distinct marks of each document, and whether windows apart from each other share one."""
+
+    def marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, _, _, owner, mark in _marked(batches, size):
+            # Neighbours with one mark count once.
+            new = np.insert((mark[1:] != mark[:-1]) | (owner[1:] != owner[:-1]), 0, True)
+            stretch = np.diff(np.append(np.flatnonzero(new), len(new)))
+            owner, mark = owner[new], mark[new]
+            order = np.lexsort([mark, owner])
+            owner, mark, stretch = owner[order], mark[order], stretch[order]
+            bounds = np.flatnonzero(np.insert((mark[1:] != mark[:-1]) | (owner[1:] != owner[:-1]), 0, True))
+            # A run of words lies in so many windows at most; more share its mark only if it recurs.
+            again = (np.diff(np.append(bounds, len(mark))) > 1) | (np.maximum.reduceat(stretch, bounds) > size - (size + 1) // 2 + 1)
+            yield pa.RecordBatch.from_arrays(
+                [rows.column(0).take(pa.array(owner[bounds])), pa.array(mark[bounds]), pa.array(again)], ["doc_id", "mark", "again"]
+            )
+
+    return marks
+
+
+def _windows(size: int):
+    """Windows with one of the marks listed beside their text."""
+
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, words, first, owner, mark in _marked(batches, size):
+            bounds = np.searchsorted(owner, np.arange(rows.num_rows + 1))
+            listed = rows.column(2)
+            keep = np.concatenate([
+                np.isin(mark[a:b], listed[i].values.to_numpy()) for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:]))
+            ])
+            first, owner = first[keep], owner[keep]
+            start, stop = words.characters()
             yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(owner + a)), pa.array(place, pa.int32()),
-                 pa.array(run_hashes(words.hashes, starts, stops).view(np.int64)), pa.array(stops - starts, pa.int32()),
-                 pa.array(first[starts], pa.int32()), pa.array(last[stops - 1], pa.int32())],
-                ["doc_id", "at", "digest", "n_words", "start", "stop"],
+                [rows.column(0).take(pa.array(owner)), pa.array(first - words.bounds[owner], pa.int32()),
+                 pa.array(run_hashes(words.hashes, first, first + size).view(np.int64)),
+                 pa.array(start[first], pa.int32()), pa.array(stop[first + size - 1], pa.int32())],
+                ["doc_id", "at", "digest", "start", "stop"],
             )
 
+    return windows
+
 
-def repeated_passages(
-    documents: DataFrame, min_words: int = 25, least_words: int = 4, id_col: str = "doc_id", text_col: str = "text"
-) -> DataFrame:
+def repeated_passages(documents: DataFrame, min_words: int = 25, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Passages of at least ``min_words`` words that occurred before.
 
-    Sentences of fewer than ``least_words`` words recur by chance: they belong
-    to a passage but do not count towards ``min_words``.
+    Every ``min_words`` words in a row that occur in several places are kept in
+    the first one (by document id, then place); elsewhere they are a repeat, and
+    repeats that overlap or touch are one passage.
 
     Returns ``doc_id, start, stop`` (code points, end exclusive), ``n_words``
-    and ``first_id``, the document that keeps the passage's first sentence.
+    and ``first_id``, the document that keeps the passage's first words.
     Rows with a NULL id or text have no passages.  Rows that repeat an id count
-    as one document; if their texts differ, each unit place is taken once.
+    as one document.
     """
     docs = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).dropna()
-    units = cut_lineage(docs.mapInArrow(_units, _UNIT), "units")
-    firsts = (
-        units.groupBy("digest")
-        .agg(F.min(F.struct("doc_id", "at")).alias("first"), F.max(F.struct("doc_id", "at")).alias("last"))
-        .where("first != last").select("digest", "first")
-    )
-    repeats = (
-        units.join(firsts, "digest").where(F.struct("doc_id", "at") != F.col("first"))
-        .dropDuplicates(["doc_id", "at"])
-    )
+    marks = cut_lineage(docs.mapInArrow(_marks(min_words), _MARK), "marks")
+    shared = marks.groupBy("mark").agg(F.count(F.lit(1)).alias("n"), F.max("again").alias("again")).where("n > 1 or again")
+    listed = marks.join(shared.select("mark"), "mark").groupBy("doc_id").agg(F.collect_set("mark").alias("marks"))
+    candidates = docs.join(listed, "doc_id").select("doc_id", "text", "marks")
+    windows = cut_lineage(candidates.mapInArrow(_windows(min_words), _WINDOW), "windows")
+    place = F.struct("doc_id", "at")
+    firsts = windows.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first != last")
+    repeats = windows.join(firsts.select("digest", "first"), "digest").where(place != F.col("first"))
     order = Window.partitionBy("doc_id").orderBy("at")
+    apart = F.coalesce(F.col("at") - F.lag("at").over(order) > min_words, F.lit(True))
     return (
-        repeats.withColumn("run", F.col("at") - F.row_number().over(order))
-        .groupBy("doc_id", "run")
-        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("n_words").alias("n_words"),
-             F.min_by("first.doc_id", "at").alias("first_id"),
-             F.sum(F.when(F.col("n_words") >= least_words, F.col("n_words"))).alias("counted"))
-        .where(F.col("counted") >= min_words).drop("run", "counted")
+        repeats.select("doc_id", "at", "start", "stop", F.col("first.doc_id").alias("first_id"), apart.cast("int").alias("apart"))
+        .withColumn("passage", F.sum("apart").over(order))
+        .groupBy("doc_id", "passage")
+        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"),
+             (F.max("at") - F.min("at") + min_words).cast("long").alias("n_words"), F.min_by("first_id", "at").alias("first_id"))
+        .drop("passage")
     )
 
 

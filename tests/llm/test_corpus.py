@@ -115,6 +115,24 @@ def test_repeated_passages_are_found_and_removed(spark):
     assert kept[2] == texts[1][1].replace(cut, "") and all(kept[i] == t for i, t in texts if i != 2)
 
 
+def test_repeated_passages_equal_brute_force(spark):
+    short = " ".join(f"{w}!!" for w in prose(60).replace(".", "").split())
+    inner = prose(60).replace(".", "").lower()
+    texts = [f"{prose(50)} {short} {prose(20)}", f"{prose(33)} {inner} {prose(40)}", f"{prose(9)}\n{short.replace(' ', chr(10))}\n{prose(30)}",
+             f"{prose(20)[:-1]} so {inner} and {prose(30)}", " ".join(inner.split()[:24]), " ".join(inner.split()[9:34]), "so " * 70, prose(90)]
+    seen, want = set(), {}
+    for i, text in enumerate(texts):
+        words = [(m[0].lower(), m.start(), m.end()) for m in re.finditer(r"\S+", text)]
+        for at in range(len(words) - 24):
+            window = tuple(w for w, _, _ in words[at : at + 25])
+            if window in seen:
+                want.setdefault(i, []).append((words[at][1], words[at + 24][2]))
+            seen.add(window)
+    found = repeated_passages.repeated_passages(documents(spark, enumerate(texts))).collect()
+    assert {(r.doc_id, r.start, r.stop) for r in found} == {(i, spans[0][0], spans[-1][1]) for i, spans in want.items()}
+    assert {r.doc_id: r.first_id for r in found} == {2: 0, 3: 1, 5: 1, 6: 6}
+
+
 def test_leaks_are_found(spark):
     items = [(i, prose(RNG.randint(15, 60))) for i in range(30)] + [(90, None), (91, " ")]
     texts = [(i, prose(300)) for i in range(40)]
