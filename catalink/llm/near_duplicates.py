@@ -2,9 +2,10 @@
 
 Every distinct shingle set gets a signature of ``COORDINATES`` minima.  It is
 posted under its (coordinate, value) pairs, and sets that meet in a posting are
-compared by how many coordinates collide.  A pair with ``MATCHES`` collisions
-misses at most ``COORDINATES - MATCHES`` of them, so one of the first
-``COORDINATES - MATCHES + 1`` coordinates agrees and only these are posted.
+compared by how many coordinates collide.  The collisions asked for follow from
+the share of shingles that near copies have in common.  A pair with ``matches``
+collisions misses at most ``COORDINATES - matches`` of them, so one of the first
+``COORDINATES - matches + 1`` coordinates agrees and only these are posted.
 
 Pairs are counted inside tasks and leave them as spanning forests, so rows
 grow with the documents and not with the square of a group: tasks link sets
@@ -17,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import islice
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -28,18 +30,27 @@ from catalink.llm.words import min_hashes, mix, permutations, shingle_sets
 from catalink.operators.graph import connected_components
 from catalink.session import cut_lineage
 
-#: A pair at 85 % similarity has 30 of 48 collisions but for 2 in 100,000.
-COORDINATES, MATCHES = 48, 30
-POSTED = COORDINATES - MATCHES + 1
+#: Minima of a signature, and the chance that a pair just similar enough is missed.
+COORDINATES, MISSED = 48, 1 / 30_000
 #: Rows of a posting, and documents of a component, that one tile part holds.
 POSTING_TILE, DOCUMENT_TILE = 4096, 768
 _ROWS = 500  # texts taken out of a batch at once
 _LINKS = "src long, dst long"
 
 
-def signatures(documents: DataFrame, width: int) -> DataFrame:
-    """``doc_id``, the size and a hash of its shingle set, and its minima in
-    full (``minima``) and one byte each (``low``)."""
+def least_matches(share: int) -> int:
+    """Collisions that a pair of ``share`` percent similarity has but for a chance of ``MISSED``."""
+    p, fewer = share / 100, 0.0
+    for matches in range(COORDINATES):
+        fewer += comb(COORDINATES, matches) * p**matches * (1 - p) ** (COORDINATES - matches)
+        if fewer > MISSED:
+            return max(matches, 1)
+    return COORDINATES
+
+
+def signatures(documents: DataFrame, width: int, posted: int) -> DataFrame:
+    """``doc_id``, the size and a hash of its shingle set, its first ``posted``
+    minima in full (``minima``) and all of them one byte each (``low``)."""
     functions = permutations(COORDINATES)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -50,8 +61,8 @@ def signatures(documents: DataFrame, width: int) -> DataFrame:
                 sums.append(int(mix(shingles).sum(dtype=np.uint64).astype(np.int64)))
                 if len(shingles):
                     minima[i] = min_hashes(shingles, *functions)
-            flat = pa.array(minima[:, :POSTED].astype(np.int32).ravel())
-            bounds = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * POSTED)
+            flat = pa.array(minima[:, :posted].astype(np.int32).ravel())
+            bounds = pa.array(np.arange(batch.num_rows + 1, dtype=np.int32) * posted)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(sums, pa.int64()),
                  pa.ListArray.from_arrays(bounds, flat), pa.array([m.tobytes() for m in minima.astype(np.uint8)], pa.binary())],
@@ -91,54 +102,58 @@ def _forest(ids: np.ndarray, a: list[np.ndarray], b: list[np.ndarray]) -> Iterat
         yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(root[linked])], ["src", "dst"])
 
 
-def _count_collisions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between sets of one posting with ``MATCHES`` collisions."""
-    for table in whole_groups(batches, 4):
-        at, value, one, two, part, ids = (table.column(i).to_numpy() for i in range(6))
-        bounds = group_bounds(at, value, one, two)
-        size = np.diff(bounds)
-        # Postings of a single set, which are most, are skipped.
-        keep = np.repeat(size > 1, size)
-        if not keep.any():
-            continue
-        low = np.frombuffer(b"".join(table.column(6).filter(pa.array(keep)).to_pylist()), np.uint8).reshape(-1, COORDINATES)
-        ids, part, split = ids[keep], part[keep], (one != two)[keep]
-        size = size[size > 1]
-        group = np.repeat(np.arange(len(size)), size)
-        small = np.repeat(size <= 48, size)
-        a, b = [], []
-        rows = np.flatnonzero(small)
-        for step in range(1, 48):
-            rows = rows[rows + step < len(ids)]
-            rows = rows[group[rows] == group[rows + step]]
-            if not len(rows):
-                break
-            for some in np.array_split(rows, len(rows) // 100_000 + 1):
-                other = some + step
-                hit = ((low[some] == low[other]).sum(1) >= MATCHES) & (~split[some] | (part[some] != part[other]))
-                a.append(some[hit])
-                b.append(other[hit])
-        starts = np.cumsum(size) - size
-        for g in np.flatnonzero(size > 48).tolist():
-            start, stop = int(starts[g]), int(starts[g] + size[g])
-            columns = np.ascontiguousarray(low[start:stop].T)
-            found_a, found_b = [], []
-            for first in range(start, stop, 256):
-                last = min(first + 256, stop)
-                count = np.zeros((last - first, stop - first), np.uint8)
-                for c in columns:
-                    count += c[first - start : last - start, None] == c[None, first - start :]
-                hit = count >= MATCHES
-                if split[start]:
-                    hit &= part[first:last, None] != part[None, first:stop]
-                x, y = np.nonzero(np.triu(hit, 1))
-                found_a.append(x + first)
-                found_b.append(y + first)
-            # One group's links become a forest at once, so they never pile up.
-            node, root = components(np.concatenate(found_a), np.concatenate(found_b))
-            a.append(node)
-            b.append(root)
-        yield from _forest(ids, a, b)
+def _count_collisions(matches: int):
+    """Links between sets of one posting with ``matches`` collisions."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, 4):
+            at, value, one, two, part, ids = (table.column(i).to_numpy() for i in range(6))
+            bounds = group_bounds(at, value, one, two)
+            size = np.diff(bounds)
+            # Postings of a single set, which are most, are skipped.
+            keep = np.repeat(size > 1, size)
+            if not keep.any():
+                continue
+            low = np.frombuffer(b"".join(table.column(6).filter(pa.array(keep)).to_pylist()), np.uint8).reshape(-1, COORDINATES)
+            ids, part, split = ids[keep], part[keep], (one != two)[keep]
+            size = size[size > 1]
+            group = np.repeat(np.arange(len(size)), size)
+            small = np.repeat(size <= 48, size)
+            a, b = [], []
+            rows = np.flatnonzero(small)
+            for step in range(1, 48):
+                rows = rows[rows + step < len(ids)]
+                rows = rows[group[rows] == group[rows + step]]
+                if not len(rows):
+                    break
+                for some in np.array_split(rows, len(rows) // 100_000 + 1):
+                    other = some + step
+                    hit = ((low[some] == low[other]).sum(1) >= matches) & (~split[some] | (part[some] != part[other]))
+                    a.append(some[hit])
+                    b.append(other[hit])
+            starts = np.cumsum(size) - size
+            for g in np.flatnonzero(size > 48).tolist():
+                start, stop = int(starts[g]), int(starts[g] + size[g])
+                columns = np.ascontiguousarray(low[start:stop].T)
+                found_a, found_b = [], []
+                for first in range(start, stop, 256):
+                    last = min(first + 256, stop)
+                    count = np.zeros((last - first, stop - first), np.uint8)
+                    for c in columns:
+                        count += c[first - start : last - start, None] == c[None, first - start :]
+                    hit = count >= matches
+                    if split[start]:
+                        hit &= part[first:last, None] != part[None, first:stop]
+                    x, y = np.nonzero(np.triu(hit, 1))
+                    found_a.append(x + first)
+                    found_b.append(y + first)
+                # One group's links become a forest at once, so they never pile up.
+                node, root = components(np.concatenate(found_a), np.concatenate(found_b))
+                a.append(node)
+                b.append(root)
+            yield from _forest(ids, a, b)
+
+    return count
 
 
 def _sets_by_group(texts: pa.ChunkedArray, bounds: np.ndarray, width: int) -> Iterator[tuple[int, int, list[np.ndarray]]]:
@@ -213,7 +228,8 @@ def near_duplicates(
     and kept; rows that repeat an id share its component.
     """
     docs = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    signed = cut_lineage(signatures(docs, width), "signatures")
+    matches = least_matches(share)
+    signed = cut_lineage(signatures(docs, width, COORDINATES - matches + 1), "signatures")
     linkable = signed.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     set_key = ["n_shingles", "set_hash"]
     # Equal sets are linked without comparing them; their smallest id stands for all.
@@ -225,7 +241,7 @@ def near_duplicates(
     posting = ["at", "value"]
     postings = classes.select(F.posexplode("minima").alias(*posting), F.col("first_id").alias("id"), "low")
     tiles = _tiles(postings, posting, "id", POSTING_TILE).select(*posting, "one", "two", "part", "id", "low")
-    alike = _sorted_by(tiles, [*posting, "one", "two"]).mapInArrow(_count_collisions, _LINKS)
+    alike = _sorted_by(tiles, [*posting, "one", "two"]).mapInArrow(_count_collisions(matches), _LINKS)
     groups = cut_lineage(connected_components(alike).select(F.col("node").alias("id"), "label"), "alike")
 
     members = _tiles(groups, ["label"], "id", DOCUMENT_TILE)

@@ -23,8 +23,8 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str, threshold: f
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies, that of the smallest id."""
-    copies = near_duplicates.near_duplicates(docs).where(~F.col("kept")).select("doc_id")
+    """Keep one document of each group of near copies (80 percent alike), that of the smallest id."""
+    copies = near_duplicates.near_duplicates(docs, share=80).where(~F.col("kept")).select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -9,6 +9,7 @@ import re
 
 import numpy as np
 
+import corpus_pipeline
 from catalink.llm import chat, decontamination, fingerprints, html_text, near_duplicates, personal_data, repeated_passages, toxicity
 from catalink.llm.groups import some_groups
 from catalink.llm.queries import byte_tokenizer
@@ -62,6 +63,15 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     assert near_duplicates.near_duplicates(documents(spark, []).limit(0)).count() == 0
 
 
+def test_training_data_keeps_one_of_documents_80_percent_alike(spark):
+    words = prose(1000).split()
+    texts = [(1, " ".join(words)), (2, " ".join(words[:820])), (3, " ".join(words[:600]))]
+    kept = corpus_pipeline.remove_near_duplicates(spark, documents(spark, texts), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+    assert near_duplicates.near_duplicates(documents(spark, texts)).where("kept").count() == 3
+    assert [near_duplicates.least_matches(share) for share in (80, 85, 100)] == [26, 30, 48]
+
+
 def test_fingerprints(spark):
     text = prose(300)
     found = fingerprints.fingerprint([text, text, text[: len(text) * 3 // 4], prose(300), "", "word"])
