@@ -1,6 +1,8 @@
 """Main text of web pages by the distribution of text over their lines.
 
-Markup is stripped to lines, one for each block of the page.  Lines inside
+Markup is stripped to lines, one for each block of the page.  Where the page marks
+its article or main element, every line in it is main text, except in elements
+beside the text.  Other pages are judged by weight.  Lines inside
 menus, headers, footers, side columns, notices, adverts, forms and comments,
 and lines that are mostly links, weigh nothing; any other line weighs as much
 text as it has.  Weights are summed over a sliding window of lines.  The main
@@ -47,9 +49,10 @@ _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>
 _HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none", re.I)
 
 
-def lines(page: str) -> list[tuple[str, int]]:
-    """Text and weight of each block of a page, in page order."""
-    out: list[tuple[str, int]] = []
+def lines(page: str) -> list[tuple[str, int, bool]]:
+    """Text and weight of each block of a page, in page order, and whether the
+    page marks it as part of its article or main element."""
+    out: list[tuple[str, int, bool]] = []
     parts: list[str] = []
     linked = 0  # characters of the line inside links
     open_tags: list[tuple[str, bool]] = []  # with whether the element is beside the text
@@ -59,7 +62,8 @@ def lines(page: str) -> list[tuple[str, int]]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            out.append((text, 0 if aside or 2 * linked > len(text) else len(text)))
+            marked = not aside and any(tag in ("article", "main") for tag, _ in open_tags)
+            out.append((text, 0 if aside or 2 * linked > len(text) else len(text), marked))
         parts.clear()
         linked = 0
 
@@ -106,7 +110,9 @@ def lines(page: str) -> list[tuple[str, int]]:
 def main_text(page: str) -> str:
     """The page's main text, blocks joined by one space; empty if there is none."""
     found = lines(page)
-    weights = [weight for _, weight in found]
+    if any(marked for _, _, marked in found):
+        return " ".join(text for text, _, marked in found if marked)
+    weights = [weight for _, weight, _ in found]
     # Window sums that start at each line; a surge leaves zero, a dive returns to it.
     sums = [sum(weights[i : i + WINDOW]) for i in range(len(weights))]
     stretches = []

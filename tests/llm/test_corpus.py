@@ -113,6 +113,14 @@ def test_main_text_of_a_page(spark):
     assert got == {1: (want, len(want)), 2: ("", 0), 3: ("", 0), 4: ("plain words", 11)}
 
 
+def test_marked_articles_are_kept_whole():
+    advert = "<aside><p>Buy</p><p>this</p><p>now</p><p>here</p></aside>"
+    blocks = [prose(200), "<a href=/a>A linked source</a>", advert, "Short end."]
+    for name in ("article", "main"):
+        page = f"<nav><p>Menu</p></nav><{name}>{''.join(f'<p>{b}</p>' for b in blocks)}</{name}><p>Imprint</p>"
+        assert html_text.main_text(page) == f"{blocks[0]} A linked source Short end."
+
+
 def test_repeated_passages_are_found_and_removed(spark):
     shared = prose(70)
     texts = [(1, f"{prose(40)} {shared} {prose(40)}"), (2, f"{prose(30)}\n{shared}\n{prose(30)}"), (3, prose(90)), (4, None), (5, "")]
