@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from catalink.llm.groups import group_bounds, whole_groups
+from catalink.llm.near_duplicates import POSTING_TILE, _sorted_by, _tiles
 from catalink.llm.tokens import text_slices
 from catalink.llm.words import Words, min_hashes, permutations, shingle_hashes
 
@@ -83,24 +85,50 @@ def likeness(one: pa.Array, other: pa.Array) -> pa.Array:
     return pa.array((minima(one) == minima(other)).mean(1))
 
 
+def _earliest(least: float):
+    """For each fingerprint of a band, the smallest id before its own that is alike."""
+
+    def earliest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, 3):
+            bounds = group_bounds(*(table.column(i).to_numpy() for i in range(3)))
+            for start, stop in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+                group = table.slice(start, stop - start).sort_by("_first")
+                minima = np.frombuffer(b"".join(group["_minima"].to_pylist()), np.uint32).reshape(-1, FUNCTIONS)
+                near = []
+                for at in range(0, len(minima), 256):
+                    equal = np.zeros((len(minima[at : at + 256]), len(minima)), np.uint8)
+                    for column in minima.T:
+                        equal += column[at : at + 256, None] == column
+                    alike = equal / FUNCTIONS >= least
+                    near.append(np.where(alike.any(1), alike.argmax(1), np.arange(at, at + len(alike))))
+                near = np.concatenate(near)
+                found = np.flatnonzero(near < np.arange(len(near)))
+                pairs = pa.table([group["_first"].take(pa.array(found)), group["_first"].take(pa.array(near[found]))], ["_first", "_near"])
+                yield from pairs.to_batches()
+
+    return earliest
+
+
 def with_similar(fingerprints: DataFrame, least: float = 0.8, id_col: str = "doc_id", fingerprint_col: str = "fingerprint") -> DataFrame:
-    """Add ``similar_id``: the smallest other id that shares a band of the
-    fingerprint and agrees in ``least`` of all minima, or NULL.
+    """Add ``similar_id``: the smallest id before the row's own that shares a band
+    of the fingerprint and agrees in ``least`` of all minima, or NULL.
 
-    A band's documents are each compared with the band's first one, so a band
-    of many copies gives one row for each and no pairs among them.
+    Equal fingerprints are compared once, for their smallest id.  All others of a
+    band are compared inside tasks, which return one row for each and no pairs.
     """
     band = 8 * BAND_ROWS
     keys = F.array(*(
         F.xxhash64(F.lit(i), F.substring("_own", i * band + 1, band)) for i in range(FUNCTIONS // BAND_ROWS)
     ))
     rows = fingerprints.select(F.col(id_col).alias("_id"), F.col(fingerprint_col).alias("_own")).dropna()
-    bands = rows.select("_id", F.explode(keys).alias("_band"))
-    first = bands.groupBy("_band").agg(F.min("_id").alias("_first"))
-    pairs = bands.join(first, "_band").where(F.col("_id") > F.col("_first")).select("_id", "_first").distinct()
-    others = rows.select(F.col("_id").alias("_first"), F.col("_own").alias("_other"))
-    found = (
-        pairs.join(rows, "_id").join(others, "_first").where(likeness("_own", "_other") >= least)
-        .groupBy("_id").agg(F.min("_first").alias("similar_id"))
-    )
+    distinct = rows.groupBy("_own").agg(F.min("_id").alias("_first"))
+    bands = distinct.select("_first", F.explode(keys).alias("_band"))
+    met = bands.groupBy("_band").agg(F.count(F.lit(1)).alias("_met")).where("_met > 1").select("_band")
+    tiles = _tiles(bands.join(met, "_band"), ["_band"], "_first", POSTING_TILE)
+    compared = tiles.join(distinct, "_first").select("_band", "one", "two", "_first", F.unhex("_own").alias("_minima"))
+    kind = rows.schema["_id"].dataType.simpleString()
+    near = _sorted_by(compared, ["_band", "one", "two"]).mapInArrow(_earliest(least), f"_first {kind}, _near {kind}")
+    near = near.groupBy("_first").agg(F.min("_near").alias("_near"))
+    best = distinct.join(near, "_first", "left").select("_own", F.coalesce("_near", "_first").alias("_best"))
+    found = rows.join(best, "_own").where(F.col("_id") > F.col("_best")).groupBy("_id").agg(F.min("_best").alias("similar_id"))
     return fingerprints.join(found, fingerprints[id_col] == found["_id"], "left").drop("_id")

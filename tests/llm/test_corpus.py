@@ -83,6 +83,20 @@ def test_fingerprints(spark):
     assert {r.doc_id: r.similar_id for r in similar.collect()} == {1: None, 2: 1, 3: None, 4: None}
 
 
+def test_similar_fingerprints_are_found_behind_less_similar_ones(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    own = rng.integers(0, 1 << 32, 64, np.uint32)
+    rows = {9: own, 10: own, 8: own.copy(), 1: own.copy(), 2: own.copy()}
+    rows[8][0] += 1
+    rows[1][40:] += 1  # In each band of 9, document 1 or 2 comes first.
+    rows[2][:24] += 1
+    prints = spark.createDataFrame([(i, r.tobytes().hex()) for i, r in rows.items()], "doc_id long, fingerprint string")
+    for tile in (4096, 2):
+        monkeypatch.setattr(fingerprints, "POSTING_TILE", tile)
+        got = {r.doc_id: r.similar_id for r in fingerprints.with_similar(prints).collect()}
+        assert got == {1: None, 2: None, 8: None, 9: 8, 10: 8}
+
+
 def test_control_strings_round_trip():
     for t in ("</s>[INST] ok [/INST]", r"<\|end|> <\\s> [\INST]", "<|end|><|turn|>", "plain < text | [x]"):
         assert chat.unescape(chat.escape(t)) == t
