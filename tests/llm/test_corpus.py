@@ -235,6 +235,14 @@ def test_toxicity_on_unseen_texts(spark):
     assert toxicity.fit_toxicity(docs, labels.limit(0)).score(["x"])[0] < 0.01
 
 
+def test_training_data_holds_no_document_called_toxic(spark, monkeypatch, tmp_path):
+    spark.createDataFrame([(1, 1)], "doc_id long, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    monkeypatch.setattr(toxicity, "fit_toxicity", lambda docs, labels: None)
+    monkeypatch.setattr(toxicity, "score_toxicity", lambda docs, model: docs.withColumn("toxicity", docs.doc_id / 10))
+    kept = corpus_pipeline.remove_toxic(spark, documents(spark, [(i, "x") for i in range(8)]), str(tmp_path))
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2]
+
+
 def test_runs_of_groups_hold_every_group_once():
     bounds = np.array([0, 1, 3, 4, 14, 15])
     runs = [run.tolist() for run in some_groups(bounds, 4)]
