@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalink.llm import decontamination, html_text, near_duplicates as near, packing, personal_data
-from catalink.llm import repeated_passages as passages, token_store as store, toxicity
+from catalink.llm import decontamination, html_text, near_duplicates as near, packing, personal_data, phrases
+from catalink.llm import repeated_passages as passages, token_store as store, top_scores, toxicity, vector_codes
 from catalink.session import scratch_path, table_path
 
 
@@ -87,3 +87,18 @@ def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that hold an item of the benchmark."""
     return decontamination.find_leaks(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Four-byte codes of all embeddings, with what they lose."""
+    return vector_codes.compress_vectors(_table(spark, base_dir, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten embeddings with the highest inner product for every hundredth one."""
+    return top_scores.top_scores(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(_table(spark, base_dir, "documents"))
