@@ -26,7 +26,8 @@ NO_LANGUAGE = "und"
 #: Words whose windows are counted at once, and bits that number them and the gaps between them.
 _WORDS, _BITS = 1_000_000, 21
 _SPACE, _END = 32, 10
-_WORD_COLUMNS = ("first", "second", "third")
+# In prefix order; words differ more than languages, so comparing them first is faster.
+_PREFIX_ORDER = ("first", "lang", "second", "third")
 
 
 def _letters() -> bytes:
@@ -57,7 +58,11 @@ def _windows(texts: list[bytes]) -> Iterator[tuple[pa.Array, pa.Array, pa.Array,
         offsets = pa.py_buffer((part - part[0]).astype(np.int32))
         runs = pa.Array.from_buffers(pa.binary(), len(part) - 1, [None, offsets, pa.py_buffer(data[part[0] : part[-1]])])
         found = runs.dictionary_encode()
-        word = found.indices.to_numpy()[::2].astype(np.uint64) + np.uint64(1)
+        # Numbered in order, so that windows leave sorted and compress well.
+        order = pc.array_sort_indices(found.dictionary).to_numpy()
+        number = np.empty(len(order), np.uint64)
+        number[order] = np.arange(1, len(order) + 1)
+        word = number[found.indices.to_numpy()[::2]]
         piece = np.searchsorted(ends, part[::2])
         count = min(_WORDS, len(word))
         key = word[:count].copy()
@@ -66,7 +71,7 @@ def _windows(texts: list[bytes]) -> Iterator[tuple[pa.Array, pa.Array, pa.Array,
             some = max(0, min(count, len(word) - step))
             key[:some] |= np.where(piece[step : some + step] == piece[:some], word[step : some + step], np.uint64(0))
         key, times = np.unique(key, return_counts=True)
-        words = pa.concat_arrays([pa.array([b""], pa.binary()), found.dictionary]).cast(pa.string())
+        words = pa.concat_arrays([pa.array([b""], pa.binary()), found.dictionary.take(pa.array(order))]).cast(pa.string())
         mask = np.uint64((1 << _BITS) - 1)
         first, second, third = (
             words.take(pa.array((key >> np.uint64(shift * _BITS)) & mask)) for shift in (2, 1, 0)
@@ -82,10 +87,16 @@ def _count_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             for a, b in text_slices(texts, 6_000_000):
                 for *words, times in _windows(texts[a:b]):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.repeat(lang, len(times)), *words, pa.array(times, pa.int64())], ["lang", *_WORD_COLUMNS, "n"]
+                        [words[0], pa.repeat(lang, len(times)), *words[1:], pa.array(times, pa.int64())], [*_PREFIX_ORDER, "n"]
                     )
 
 
+def _counts(lang: pa.Array, words: int, phrase: pa.Array, times: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [lang, pa.array(np.full(len(lang), words, np.int32)), phrase, pa.array(times)], ["lang", "words", "phrase", "n"]
+    )
+
+
 def _sum_runs(least: int):
     """Counts of phrases from windows in prefix order.
 
@@ -99,27 +110,24 @@ def _sum_runs(least: int):
             rows = batch.num_rows
             if not rows:
                 continue
+            first, lang, *more = batch.columns[:4]
             times = batch.column(4).to_numpy()
+            found = lang.dictionary_encode()
+            sizes = np.bincount(found.indices.to_numpy(), times).astype(np.int64)
+            yield _counts(found.dictionary, 0, pa.repeat("", len(sizes)), sizes)
             opens = np.zeros(rows, bool)
             opens[0] = True
-            for words in range(4):
-                column = batch.column(words)
-                opens[1:] |= pc.not_equal(column.slice(1), column.slice(0, rows - 1)).to_numpy(zero_copy_only=False)
+            for words in range(1, 4):
+                for column in (first, lang) if words == 1 else (more[words - 2],):
+                    opens[1:] |= pc.not_equal(column.slice(1), column.slice(0, rows - 1)).to_numpy(zero_copy_only=False)
                 starts = np.flatnonzero(opens)
                 total = np.add.reduceat(times, starts)
                 kept = total >= least
                 kept[[0, -1]] = True
+                kept &= pc.not_equal(column, "").to_numpy(zero_copy_only=False)[starts] | (words == 1)
                 at = pa.array(starts[kept])
-                total = total[kept]
-                if words:
-                    there = pc.not_equal(column.take(at), "")
-                    at, total = at.filter(there), total[there.to_numpy(zero_copy_only=False)]
-                parts = [batch.column(i).take(at) for i in range(1, words + 1)]
-                phrase = pc.binary_join_element_wise(*parts, " ") if parts else pa.repeat("", len(at))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(at), pa.repeat(pa.scalar(words, pa.int32()), len(at)), phrase, pa.array(total)],
-                    ["lang", "words", "phrase", "n"],
-                )
+                phrase = pc.binary_join_element_wise(*(c.take(at) for c in (first, *more[: words - 1])), " ")
+                yield _counts(lang.take(at), words, phrase, total[kept])
 
     return walk
 
@@ -131,10 +139,9 @@ def phrase_counts(documents: DataFrame, least: int = 10) -> DataFrame:
     texts = documents.select(
         F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), F.coalesce("text", F.lit("")).alias("text")
     )
-    windows = texts.mapInArrow(_count_windows, "lang string, first string, second string, third string, n long")
-    order = ["lang", *_WORD_COLUMNS]
+    windows = texts.mapInArrow(_count_windows, "first string, lang string, second string, third string, n long")
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    stream = windows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    stream = windows.repartitionByRange(tasks, *_PREFIX_ORDER).sortWithinPartitions(*_PREFIX_ORDER)
     runs = stream.mapInArrow(_sum_runs(least), "lang string, words int, phrase string, n long")
     return runs.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
