@@ -18,7 +18,7 @@ def _clean(col: str, alias: str | None = None) -> str:
     return f"CASE WHEN {col} IN {{tokens}} THEN NULL ELSE {col} END AS {alias or col}"
 
 
-def _domain(col: str) -> str:
+def domain_sql(col: str) -> str:
     return (
         "coalesce(replace(lower(regexp_extract(regexp_replace("
         + col
@@ -46,13 +46,13 @@ CLEAN_RUNS = render(
 INGEST_TECH_PRODUCTS = render(
     f"""WITH c AS ({_CLEAN_TECH})
 SELECT *, description IS NULL AS description_missing, url IS NULL AS url_missing,
-       {_domain('url')} AS domain FROM c"""
+       {domain_sql('url')} AS domain FROM c"""
 )
 
 INGEST_SELLER_PRODUCTS = render(
     f"""WITH c AS ({_CLEAN_SELLER})
 SELECT *, seller_website IS NULL AS seller_website_missing, categories IS NULL AS categories_missing,
-       headquarters IS NULL AS headquarters_missing, {_domain('seller_website')} AS domain FROM c"""
+       headquarters IS NULL AS headquarters_missing, {domain_sql('seller_website')} AS domain FROM c"""
 )
 
 CSV_ROUND_TRIP = render(_CLEAN_TECH)
@@ -60,10 +60,10 @@ CSV_ROUND_TRIP = render(_CLEAN_TECH)
 _URLS = """SELECT 'a' AS source, product_id AS record_id, url FROM tech_products
 UNION ALL SELECT 'b', listing_id, seller_website FROM seller_products"""
 
-URL_DOMAIN = f"SELECT source, record_id, url, {_domain('url')} AS domain FROM ({_URLS})"
+URL_DOMAIN = f"SELECT source, record_id, url, {domain_sql('url')} AS domain FROM ({_URLS})"
 
 DOMAIN_SAMPLES = render(
-    f"""SELECT source, position::INT AS position, record_id, url, {_domain('url')} AS domain FROM (
+    f"""SELECT source, position::INT AS position, record_id, url, {domain_sql('url')} AS domain FROM (
   SELECT *, row_number() OVER (PARTITION BY source ORDER BY record_id) AS position
   FROM ({_URLS}) WHERE url IS NOT NULL AND url NOT IN {{tokens}}
 ) WHERE position <= 5"""
@@ -129,7 +129,7 @@ CANONICAL_TECH_RECORDS = render(
     f"""WITH c AS ({_CLEAN_TECH})
 SELECT product_id AS record_id, name,
   struct_pack(slug := slug, url := url, category := category, parent_category := parent_category,
-              domain := {_domain('url')}, filled_description := description) AS features
+              domain := {domain_sql('url')}, filled_description := description) AS features
 FROM c"""
 )
 
@@ -239,7 +239,7 @@ SELECT source, rank::INT AS rank, name, n_rows::BIGINT AS n_rows, n_rows / total
   SELECT c.*, total, row_number() OVER (PARTITION BY source ORDER BY n_rows DESC, name) AS rank
   FROM c JOIN tot USING (source)) WHERE rank <= 20"""
 
-SELLER_DOMAIN_CONCENTRATION = f"""WITH d AS (SELECT {_domain('seller_website')} AS domain FROM seller_products),
+SELLER_DOMAIN_CONCENTRATION = f"""WITH d AS (SELECT {domain_sql('seller_website')} AS domain FROM seller_products),
 c AS (SELECT domain, count(*) AS n_rows FROM d WHERE domain <> '' GROUP BY domain),
 r AS (SELECT *, row_number() OVER (ORDER BY n_rows DESC, domain) AS rank,
              n_rows / (SELECT count(*) FROM d) AS share FROM c)
@@ -247,8 +247,8 @@ SELECT rank::INT AS rank, domain, n_rows::BIGINT AS n_rows, share,
   sum(share) OVER (ORDER BY rank ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_share
 FROM r WHERE rank <= 20"""
 
-SHARED_DOMAIN_COUNTS = f"""WITH a AS (SELECT {_domain('url')} AS domain, count(*) AS a_rows FROM tech_products GROUP BY 1),
-b AS (SELECT {_domain('seller_website')} AS domain, count(*) AS b_rows FROM seller_products GROUP BY 1)
+SHARED_DOMAIN_COUNTS = f"""WITH a AS (SELECT {domain_sql('url')} AS domain, count(*) AS a_rows FROM tech_products GROUP BY 1),
+b AS (SELECT {domain_sql('seller_website')} AS domain, count(*) AS b_rows FROM seller_products GROUP BY 1)
 SELECT domain, a_rows::BIGINT AS a_rows, b_rows::BIGINT AS b_rows, (a_rows * b_rows)::BIGINT AS pairs
 FROM a JOIN b USING (domain) WHERE domain <> ''"""
 
@@ -263,10 +263,10 @@ MATCH_REFERENCE_CHECK = """SELECT model, product_a_id, product_b_id, reason FROM
     END AS reason
   FROM match_runs r) WHERE reason IS NOT NULL"""
 
-_CHANGES = """SELECT * EXCLUDE (rn) FROM (
+CHANGES = """SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY change_id ORDER BY ingest_time) AS rn FROM listing_feed) WHERE rn = 1"""
 
-LISTING_SNAPSHOT_UPSERT = f"""WITH ch AS (SELECT * REPLACE (lower(trim(op)) AS op) FROM ({_CHANGES})
+LISTING_SNAPSHOT_UPSERT = f"""WITH ch AS (SELECT * REPLACE (lower(trim(op)) AS op) FROM ({CHANGES})
                             WHERE lower(trim(op)) IN ('upsert', 'delete')),
 win AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY listing_id ORDER BY event_time DESC, change_id DESC)
                        AS rn FROM ch) WHERE rn = 1),
@@ -286,7 +286,7 @@ SELECT listing_id,
   overview, categories, headquarters, w_cid AS last_change_id, w_ts AS updated_at
 FROM j WHERE w_op IS NULL OR w_op = 'upsert'"""
 
-FEED_LISTING_HISTORY = f"""WITH ch AS (SELECT * REPLACE (lower(trim(op)) AS op) FROM ({_CHANGES})
+FEED_LISTING_HISTORY = f"""WITH ch AS (SELECT * REPLACE (lower(trim(op)) AS op) FROM ({CHANGES})
                             WHERE lower(trim(op)) IN ('upsert', 'delete'))
 SELECT listing_id, change_id, op, product_name, description, seller_website, main_category,
   event_time AS valid_from,
@@ -295,7 +295,7 @@ SELECT listing_id, change_id, op, product_name, description, seller_website, mai
     AS is_current
 FROM ch"""
 
-LATE_CHANGE_AUDIT = f"""WITH ch AS ({_CHANGES}),
+LATE_CHANGE_AUDIT = f"""WITH ch AS ({CHANGES}),
 p AS (SELECT c.change_id, c.listing_id, c.event_time, c.ingest_time,
              (SELECT max(d.event_time) FROM ch d WHERE d.ingest_time < c.ingest_time) AS progress FROM ch c)
 SELECT change_id, listing_id, event_time, ingest_time,

@@ -18,6 +18,7 @@ TABLES = (
     "match_runs",
     "listing_feed",
     "pair_labels",
+    "reviewed_pairs",
     "matcher_settings",
     "embeddings",
 )

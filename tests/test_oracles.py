@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pytest
 
-from catalink.plans import exports, features, feed, jobs, linking, preparation, profiling, review, streams
+from catalink.plans import exports, features, feed, jobs, linking, preparation, profiling, review, streams, versions
 from catalink.plans import duckdb_statements as sql
 from catalink.plans import duckdb_statements_more as more
 from conftest import assert_same, duck, scale_dir
@@ -75,6 +75,10 @@ CASES = {
     "master_catalogue_csv_export": (exports.master_catalogue_csv_export, exports.MASTER_CATALOGUE_CSV_EXPORT),
     "run_report_from_csv_exports": (exports.run_report_from_csv_exports, exports.RUN_REPORT),
     "catalogue_refresh_changes": (feed.catalogue_refresh_changes, feed.CATALOGUE_REFRESH_CHANGES),
+    "review_listing_versions": (versions.review_listing_versions, versions.REVIEW_LISTING_VERSIONS),
+    "listing_field_changes": (versions.listing_field_changes, versions.LISTING_FIELD_CHANGES),
+    "seller_live_listing_peaks": (versions.seller_live_listing_peaks, versions.SELLER_LIVE_LISTING_PEAKS),
+    "next_review_sample": (review.next_review_sample, review.NEXT_REVIEW_SAMPLE),
     "within_source_duplicates": (linking.within_source_duplicates, more.WITHIN_SOURCE_DUPLICATES),
 }
 
