@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalink.functions.missing import clean
+from catalink.operators.conflicts import clusters_without_conflicts
 from catalink.operators.graph import connected_components
 from catalink.operators.labels import PAIR, truth
+from catalink.session import cut_lineage
 
 FIELDS = ("name", "description", "url")
 
@@ -55,3 +57,36 @@ def entity_catalogue(tech: DataFrame, seller: DataFrame, links: DataFrame) -> Da
     )
     entity_id = F.coalesce(F.concat(F.lit("a"), F.col("_a")), F.concat(F.lit("b"), F.col("_b")))
     return entities.select(entity_id.alias("entity_id"), "n_products", "n_listings", *FIELDS)
+
+
+def conflict_free_entities(tech: DataFrame, seller: DataFrame, links: DataFrame, labels: DataFrame) -> DataFrame:
+    """``source, record_id, entity_id, entity_size``: every record's entity.
+
+    Entities follow the links that :func:`reviewed_links` leaves, and are split
+    where they would hold a pair that reviewers rejected.  Ids are formed as in
+    :func:`entity_catalogue`.
+    """
+    nodes = cut_lineage(
+        tech.select((F.col("product_id") * 2).alias("node")).unionByName(seller.select((F.col("listing_id") * 2 + 1).alias("node")))
+        .dropna().distinct()
+    )
+
+    def pairs(rows: DataFrame, *more: str) -> DataFrame:
+        found = rows.select((F.col("product_id") * 2).alias("src"), (F.col("listing_id") * 2 + 1).alias("dst"), *more)
+        for end in ("src", "dst"):
+            found = found.join(nodes.withColumnRenamed("node", end), end, "left_semi")
+        return found
+
+    decided = cut_lineage(truth(labels))
+    confirmed = decided.where("label").select(*PAIR, F.lit(True).alias("confirmed"))
+    followed = reviewed_links(links, labels).join(confirmed, PAIR, "left").withColumn("confirmed", F.coalesce("confirmed", F.lit(False)))
+    clusters = clusters_without_conflicts(pairs(followed, "confirmed"), pairs(decided.where(~F.col("label"))))
+    found = cut_lineage(nodes.join(clusters, "node", "left").withColumn("label", F.coalesce("label", "node")))
+    product, record_id = F.pmod("node", F.lit(2)) == 0, F.shiftright("node", 1)
+    entities = found.groupBy("label").agg(
+        F.coalesce(
+            F.concat(F.lit("a"), F.min(F.when(product, record_id))), F.concat(F.lit("b"), F.min(F.when(~product, record_id)))
+        ).alias("entity_id"),
+        F.count(F.lit(1)).alias("entity_size"),
+    )
+    return found.join(entities, "label").select(F.when(product, "a").otherwise("b").alias("source"), record_id.alias("record_id"), "entity_id", "entity_size")

@@ -78,6 +78,9 @@ CASES = {
     "review_listing_versions": (versions.review_listing_versions, versions.REVIEW_LISTING_VERSIONS),
     "listing_field_changes": (versions.listing_field_changes, versions.LISTING_FIELD_CHANGES),
     "seller_live_listing_peaks": (versions.seller_live_listing_peaks, versions.SELLER_LIVE_LISTING_PEAKS),
+    "stream_seller_bursts": (streams.stream_seller_bursts, streams.STREAM_SELLER_BURSTS),
+    "stream_stale_listings": (streams.stream_stale_listings, streams.STREAM_STALE_LISTINGS),
+    "stream_change_reviews": (streams.stream_change_reviews, streams.STREAM_CHANGE_REVIEWS),
     "next_review_sample": (review.next_review_sample, review.NEXT_REVIEW_SAMPLE),
     "within_source_duplicates": (linking.within_source_duplicates, more.WITHIN_SOURCE_DUPLICATES),
 }
