@@ -24,40 +24,34 @@ def _between(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns({"src": low, "dst": high}).where("src <> dst")
 
 
-def _moved(pairs: DataFrame, moves: DataFrame) -> DataFrame:
-    """Pairs of clusters after each ``tail`` joined its ``head``."""
-    for end in ("src", "dst"):
-        pairs = pairs.join(moves.withColumnRenamed("tail", end), end, "left").withColumn(end, F.coalesce("head", end)).drop("head")
-    return _between(pairs)
+def _merges(pairs: DataFrame) -> DataFrame | None:
+    """Who joined whom (``tail, head``) until no link is left to follow.
 
-
-def _merges(links: DataFrame, rejected: DataFrame) -> DataFrame | None:
-    """Who joined whom (``tail, head``) until no link is left to follow."""
-
-    def open_links(pairs: DataFrame) -> DataFrame:
-        once = pairs.groupBy("src", "dst").agg(F.bool_or("confirmed").alias("confirmed"))
-        return cut_lineage(once.join(rejected, ["src", "dst"], "left_anti"))
-
-    moves, turn, confirmed = None, 0, True
-    links = open_links(_between(links))
+    ``pairs`` has ``src, dst, confirmed, rejected``; a pair of clusters is
+    rejected as soon as one pair between them is.
+    """
+    moves, turn = None, 0
     while True:
-        active = links.where("confirmed") if confirmed else links
-        if not active.limit(1).count():
-            if not confirmed:
-                return moves
-            confirmed = False
-            continue
+        pairs = cut_lineage(_between(pairs).groupBy("src", "dst").agg(
+            F.bool_or("rejected").alias("rejected"), F.bool_or("confirmed").alias("confirmed")
+        ))
+        links = pairs.where("not rejected")
+        left = links.agg(F.count(F.lit(1)), F.count_if("confirmed")).first()
+        if not left[0]:
+            return moves
+        if left[1]:
+            links = links.where("confirmed")
 
         def is_head(cluster: str, turn: int = turn) -> Column:
             return F.xxhash64(F.lit(turn), cluster) % 2 == 0
 
-        both = active.select("src", "dst").unionByName(active.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        asked = cut_lineage(both.where(~is_head("src") & is_head("dst")).groupBy(F.col("src").alias("tail")).agg(F.min("dst").alias("head")))
+        both = links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        asked = both.where(~is_head("src") & is_head("dst")).groupBy(F.col("src").alias("tail")).agg(F.min("dst").alias("head"))
         # Of two tails that reject each other the later one waits.
-        waits = rejected.join(asked.withColumnRenamed("tail", "src"), "src").join(asked.withColumnRenamed("tail", "dst"), ["dst", "head"])
+        waits = pairs.where("rejected").join(asked.withColumnRenamed("tail", "src"), "src").join(asked.withColumnRenamed("tail", "dst"), ["dst", "head"])
         joined = cut_lineage(asked.join(waits.select(F.col("dst").alias("tail")), "tail", "left_anti"))
-        rejected = cut_lineage(_moved(rejected, joined).distinct())
-        links = open_links(_moved(links, joined))
+        for end in ("src", "dst"):
+            pairs = pairs.join(joined.withColumnRenamed("tail", end), end, "left").withColumn(end, F.coalesce("head", end)).drop("head")
         moves = joined if moves is None else moves.unionByName(joined)
         turn += 1
 
@@ -80,9 +74,10 @@ def clusters_without_conflicts(links: DataFrame, rejected: DataFrame) -> DataFra
         found = pairs.join(ends[0], "src").join(ends[1], "dst").where("src_label = dst_label")
         return found.withColumnRenamed("src_label", "label").drop("dst_label")
 
-    inner = cut_lineage(within(_between(rejected.select("src", "dst"))).distinct())
+    inner = cut_lineage(within(rejected.select("src", "dst").distinct()))
     torn = inner.select("label").distinct()
-    moves = _merges(within(links).join(torn, "label", "left_semi").drop("label"), inner.drop("label"))
+    torn_links = within(links).join(torn, "label", "left_semi").withColumn("rejected", F.lit(False))
+    moves = _merges(torn_links.unionByName(inner.withColumns({"rejected": F.lit(True), "confirmed": F.lit(False)})).drop("label"))
     whole = components.join(torn, "label", "left_anti").select("node", "label")
     parts = components.join(torn, "label", "left_semi").select("node")
     if moves is None:

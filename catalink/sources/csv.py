@@ -22,7 +22,7 @@ from catalink.sources.schemas import MATCH_RUNS, SELLER_PRODUCTS, TECH_PRODUCTS
 
 MASTER = T.StructType([T.StructField(name, T.StringType()) for name in ("name", "description", "url")])
 
-_COMMON = {
+CSV_OPTIONS = {
     "header": "true",
     "sep": ",",
     "quote": '"',
@@ -35,11 +35,11 @@ _COMMON = {
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as headed CSV below ``path``, replacing what is there."""
-    df.write.mode("overwrite").options(**_COMMON).option("lineSep", "\n").csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).option("lineSep", "\n").csv(path)
 
 
 def _reader(spark: SparkSession, schema: T.StructType):
-    return spark.read.options(**_COMMON).option("multiLine", "true").option("mode", "FAILFAST").schema(schema)
+    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST").schema(schema)
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from catalink.operators import conflicts, entities, labels
 from catalink.plans import linking
 from catalink.sources import tables
@@ -50,13 +52,11 @@ def test_random_graphs_keep_the_laws(spark):
     rejected = {p for p in pairs if set(p) <= nodes and p not in links}
     confirmed = {link for link in links if rng.random() < 0.4}
     rows = [(a, b, (a, b) in confirmed) for a, b in links]
-    found = []
-    for order in (rows, rows[::-1]):
-        table = spark.createDataFrame(order, "src long, dst long, confirmed boolean").repartition(3)
-        reject = spark.createDataFrame(list(rejected), "src long, dst long")
-        found.append({r.node: r.label for r in conflicts.clusters_without_conflicts(table, reject).collect()})
-    assert found[0] == found[1] and set(found[0]) == nodes
-    keeps_the_laws(found[0], links, confirmed, rejected)
+    table = spark.createDataFrame(rows, "src long, dst long, confirmed boolean")
+    found = conflicts.clusters_without_conflicts(table, spark.createDataFrame(list(rejected), "src long, dst long"))
+    cluster = {r.node: r.label for r in found.collect()}
+    assert set(cluster) == nodes
+    keeps_the_laws(cluster, links, confirmed, rejected)
 
 
 def test_a_rejected_pair_splits_a_chain(spark):
@@ -66,7 +66,9 @@ def test_a_rejected_pair_splits_a_chain(spark):
     reviews = spark.createDataFrame(
         [(1, 1, 2, False, "reviewer", None)], "label_id long, product_id long, listing_id long, is_match boolean, reviewer string, reviewed_at timestamp"
     )
-    got = {(r.source, r.record_id): (r.entity_id, r.entity_size) for r in entities.conflict_free_entities(tech, seller, links, reviews).collect()}
+    runs = [rows_of_spark(entities.conflict_free_entities(tech, seller, rows, reviews)) for rows in (links, links.orderBy(F.desc("listing_id")))]
+    assert runs[0] == runs[1]
+    got = {r[:2]: r[2:] for r in runs[0]}
     assert len(got) == 6 and got["a", 3] == ("a3", 1) and got["b", 7] == ("b7", 1)
     assert len({got[k] for k in (("a", 1), ("a", 2), ("b", 1), ("b", 2))}) == 2 and got["a", 1] != got["b", 2]
 
