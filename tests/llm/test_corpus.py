@@ -152,6 +152,8 @@ def test_repeated_passages_equal_brute_force(spark):
     inner = prose(60).replace(".", "").lower()
     texts = [f"{prose(50)} {short} {prose(20)}", f"{prose(33)} {inner} {prose(40)}", f"{prose(9)}\n{short.replace(' ', chr(10))}\n{prose(30)}",
              f"{prose(20)[:-1]} so {inner} and {prose(30)}", " ".join(inner.split()[:24]), " ".join(inner.split()[9:34]), "so " * 70, prose(90)]
+    # Periodic texts repeat themselves within a few words.
+    texts += [f"{prose(12)} {' '.join(prose(n).split() * 9)[:400]} {prose(15)}" for n in (2, 5, 9, 14)]
     seen, want = set(), {}
     for i, text in enumerate(texts):
         words = [(m[0].lower(), m.start(), m.end()) for m in re.finditer(r"\S+", text)]
@@ -162,7 +164,7 @@ def test_repeated_passages_equal_brute_force(spark):
             seen.add(window)
     found = repeated_passages.repeated_passages(documents(spark, enumerate(texts))).collect()
     assert {(r.doc_id, r.start, r.stop) for r in found} == {(i, spans[0][0], spans[-1][1]) for i, spans in want.items()}
-    assert {r.doc_id: r.first_id for r in found} == {2: 0, 3: 1, 5: 1, 6: 6}
+    assert {r.doc_id: r.first_id for r in found} == {2: 0, 3: 1, 5: 1, 6: 6, 8: 8, 9: 9, 10: 10, 11: 11}
 
 
 def test_leaks_are_found(spark):
