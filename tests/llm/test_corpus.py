@@ -153,7 +153,7 @@ def test_repeated_passages_equal_brute_force(spark):
     texts = [f"{prose(50)} {short} {prose(20)}", f"{prose(33)} {inner} {prose(40)}", f"{prose(9)}\n{short.replace(' ', chr(10))}\n{prose(30)}",
              f"{prose(20)[:-1]} so {inner} and {prose(30)}", " ".join(inner.split()[:24]), " ".join(inner.split()[9:34]), "so " * 70, prose(90)]
     # Periodic texts repeat themselves within a few words.
-    texts += [f"{prose(12)} {' '.join(prose(n).split() * 9)[:400]} {prose(15)}" for n in (2, 5, 9, 14)]
+    texts += [f"{prose(12)} {' '.join(prose(n).split() * 20)} {prose(15)}" for n in (2, 5, 9, 14)]
     seen, want = set(), {}
     for i, text in enumerate(texts):
         words = [(m[0].lower(), m.start(), m.end()) for m in re.finditer(r"\S+", text)]
