@@ -5,8 +5,8 @@ occurs again in a form that no pattern takes: a mailbox name without its host,
 a phone number without country code, a card number with other separators.
 Each such mention and each pattern match is a node of a conditional random
 field.  Neighbouring mentions share a weak potential, and a mention shares a
-strong one with the occurrences before and after it of the same entity, however
-far away.  Loopy belief propagation then labels all mentions of a document
+strong one with the occurrences before and after it of the same entity, and with
+the nearest pattern match of it, however far away.  Loopy belief propagation then labels all mentions of a document
 consistently.  Pattern matches keep their label.
 
 Texts without a pattern match have no evidence to pass on and need no inference.
@@ -15,7 +15,9 @@ Texts without a pattern match have no evidence to pass on and need no inference.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,8 @@ KINDS = ("email", "ip", "card", "phone")
 #: Log-potentials: no entity without evidence, one label for mentions of one
 #: entity, and for mentions within ``NEAR`` characters.
 PLAIN, SAME_ENTITY, NEIGHBOURS, NEAR, ROUNDS = 1.5, 2.5, 0.1, 40, 10
+#: Log-potential of a pattern match's label, above all that others can add up to.
+SURE = 1e6
 
 _HOST = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 # Possessive runs from their first digit: the same matches, in time linear in the text.
@@ -34,6 +38,9 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile("[0-9]")
+_DIGITS = re.compile("[0-9]+")
+_APART = re.compile(r"[ ().\-/]{0,2}")
+_WORD = re.compile(r"[\w.%+-]+")
 _LOCAL_END = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
 Span = tuple[int, int, int]  # kind, start, end
@@ -76,34 +83,71 @@ def pattern_spans(text: str) -> list[Span]:
     return found
 
 
+def _mailbox_mentions(text: str, names: set[str]) -> Iterator[tuple[str, int, int]]:
+    """Places where a word is one of ``names``, in any case; a full stop may follow."""
+    sizes = sorted({len(name) for name in names}, reverse=True)
+    for word in _WORD.finditer(text) if names else ():
+        start, stop = word.span()
+        for end in (start + size for size in sizes):
+            if (end == stop or end < stop and text[end] == ".") and (name := text[start:end].lower()) in names:
+                yield name, start, end
+                break
+
+
+def _number_mentions(text: str, numbers: set[str]) -> Iterator[tuple[str, int, int]]:
+    """Places where groups of digits, up to two separators apart, make one of ``numbers``."""
+    longest = max(map(len, numbers), default=0)
+    groups = [m.span() for m in _DIGITS.finditer(text)] if numbers else []
+    end = -1
+    for i, (start, _) in enumerate(groups):
+        digits, last = "", start
+        for j in range(i, len(groups)):
+            a, b = groups[j]
+            if start < end or len(digits) + b - a > longest or not _APART.fullmatch(text, last, a):
+                break
+            digits, last = digits + text[a:b], b
+            if digits in numbers:
+                yield digits, start - (text[start - 1 : start] == "("), last
+                end = last
+                break
+
+
 def _other_forms(text: str, spans: list[Span]) -> dict[str, list[Span]]:
-    """Mentions of each found entity outside the spans, by entity."""
-    taken = sorted((start, end) for _, start, end in spans)
-    starts = np.array([start for start, _ in taken])
-    ends = np.maximum.accumulate([end for _, end in taken])
+    """Mentions of each found entity, by entity: its spans, and other forms outside all spans."""
     found: dict[str, list[Span]] = defaultdict(list)
     for kind, start, end in spans:
         value = text[start:end]
         if kind == 0:
             key = value.partition("@")[0].lower()
-            form = rf"(?<![\w.%+-]){re.escape(key)}(?![\w%+-])" if len(key) >= 6 else None
-        elif kind == 1:
-            continue
         else:
-            digits = re.sub("[^0-9]", "", value)
-            key = digits if kind == 2 else digits[-10:]
-            form = r"(?<!\d)\(?" + r"[ ().\-/]{0,2}".join(key) + r"(?!\d)" if len(key) >= 9 else None
-        if form and key not in found:
-            found[key] = []
-            for m in re.finditer(form, text, re.I):
-                before = int(np.searchsorted(starts, m.end())) - 1
-                if before < 0 or ends[before] <= m.start():
-                    found[key].append((kind, m.start(), m.end()))
-        if form:
+            key = "".join(_DIGITS.findall(value))[-10 if kind == 3 else 0 :]
+        if kind != 1 and len(key) >= (6 if kind == 0 else 9):
             found[key].append((kind, start, end))
+    taken = sorted((start, end) for _, start, end in spans)
+    starts = np.array([start for start, _ in taken])
+    ends = np.maximum.accumulate([end for _, end in taken])
+    names = {key for key, mentions in found.items() if mentions[0][0] == 0}
+    for key, start, end in (*_mailbox_mentions(text, names), *_number_mentions(text, found.keys() - names)):
+        before = int(np.searchsorted(starts, end)) - 1
+        if before < 0 or ends[before] <= start:
+            found[key].append((found[key][0][0], start, end))
     return found
 
 
+def linked(nodes: list[Span], known: set[Span], entities: list[list[int]]) -> list[tuple[int, int, float]]:
+    """Pairs of nodes that share a potential, and how strong it is."""
+    edges = [(i, i + 1, NEIGHBOURS) for i in range(len(nodes) - 1) if nodes[i + 1][1] - nodes[i][2] < NEAR]
+    for group in entities:
+        edges += [(a, b, SAME_ENTITY) for a, b in zip(group, group[1:])]
+        sure = [i for i in group if nodes[i] in known]
+        for i in group:
+            at = bisect_left(sure, i)
+            near = min(sure[max(0, at - 1) : at + 1], key=lambda j: abs(j - i))
+            if near != i:
+                edges.append((near, i, SAME_ENTITY))
+    return edges
+
+
 def infer(nodes: list[Span], known: set[Span], entities: list[list[int]]) -> np.ndarray:
     """Most likely label of each node (``len(KINDS)``: none) by loopy belief propagation.
 
@@ -113,9 +157,8 @@ def infer(nodes: list[Span], known: set[Span], entities: list[list[int]]) -> np.
     labels = len(KINDS) + 1
     own = np.zeros((len(nodes), labels))
     for i, node in enumerate(nodes):
-        own[i, node[0] if node in known else labels - 1] = 20.0 if node in known else PLAIN
-    edges = [(i, i + 1, NEIGHBOURS) for i in range(len(nodes) - 1) if nodes[i + 1][1] - nodes[i][2] < NEAR]
-    edges += [(a, b, SAME_ENTITY) for group in entities for a, b in zip(group, group[1:])]
+        own[i, node[0] if node in known else labels - 1] = SURE if node in known else PLAIN
+    edges = linked(nodes, known, entities)
     if not edges:
         return own.argmax(1)
     a, b, weight = (np.array(c) for c in zip(*edges))
@@ -162,7 +205,8 @@ _SPANS = "array<struct<kind:string,start:int,stop:int,pattern:boolean>>"
 def personal_spans(text: Column) -> Column:
     """Spans of personal data in a text column (code points, end exclusive), by
     kind and start; ``pattern`` tells those that a pattern found.  NULL and
-    empty texts have none."""
+    empty texts have none.  Each row stands for itself, repeated ones too, and an
+    empty table gives no rows."""
 
     @F.arrow_udf(_SPANS)
     def find(texts: pa.Array) -> pa.Array:

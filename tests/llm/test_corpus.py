@@ -4,6 +4,7 @@ All texts here are made up for the tests.
 """
 
 import hashlib
+import itertools
 import random
 import re
 
@@ -218,6 +219,42 @@ def test_other_mentions_of_an_entity_are_found(spark):
     assert masked == ["Write to <email> or <phone>. Then <email> called from <phone>, not 555-9999.", None, ""]
 
 
+def test_every_later_mention_is_found():
+    # Made-up person and numbers.
+    for times in range(1, 7):
+        later = " ".join(f"Then Jane.Example said no. {prose(9)} She paid with 4111 1111-1111 1111." for _ in range(times))
+        text = f"{prose(20)} jane.example. Write to jane.example@mail.test about 4111111111111111. {later}"
+        kept = text
+        for kind, start, stop in sorted(personal_data.all_spans(text, personal_data.pattern_spans(text)), key=lambda s: -s[1]):
+            kept = kept[:start] + f"<{kind}>" + kept[stop:]
+        assert "example" not in kept.lower() and "4111" not in kept and kept.count("<0>") == times + 2
+
+
+def test_inference_equals_trying_all_labellings():
+    rng, kinds = random.Random(8), len(personal_data.KINDS) + 1
+    for _ in range(150):
+        nodes, at = [], 0
+        entities = [[] for _ in range(rng.randint(1, 3))]
+        for i in range(rng.randint(2, 6)):
+            at += rng.choice([5, 30, 90])
+            group = rng.randrange(len(entities))
+            nodes.append((group % 4, at, at + 8))
+            entities[group].append(i)
+        known = {nodes[group[rng.randrange(len(group))]] for group in entities if group}
+        edges = personal_data.linked(nodes, known, [g for g in entities if g])
+
+        def strength(labels):
+            own = sum(
+                (personal_data.SURE * (label == node[0])) if node in known else personal_data.PLAIN * (label == kinds - 1)
+                for node, label in zip(nodes, labels)
+            )
+            return own + sum(weight for a, b, weight in edges if labels[a] == labels[b])
+
+        best = max(map(strength, itertools.product(range(kinds), repeat=len(nodes))))
+        found = personal_data.infer(nodes, known, [g for g in entities if g])
+        assert abs(strength(found.tolist()) - best) < 1e-3
+
+
 def test_toxicity_on_unseen_texts(spark):
     insults = ["blorgface", "snarkwit", "grumbletoad"]
 
