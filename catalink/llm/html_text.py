@@ -1,20 +1,22 @@
 """Main text of web pages by the distribution of text over their lines.
 
-Markup is stripped to lines, one for each block of the page.  Where the page marks
-its article or main element, every line in it is main text, except in elements
-beside the text.  Other pages are judged by weight.  Lines inside
-menus, headers, footers, side columns, notices, adverts, forms and comments,
-and lines that are mostly links, weigh nothing; any other line weighs as much
-text as it has.  Weights are summed over a sliding window of lines.  The main
-text begins where the sums surge from the page's quiet level and ends where
-they dive back to it; of several such stretches the heaviest counts, together
-with those that weigh a fair share of it.
+Markup is stripped to lines, one for each block of the page.  Lines inside menus,
+headers, footers, side columns, notices, adverts, forms and comments weigh
+nothing; any other line weighs as much text as it has.  Weights are summed over a
+sliding window of lines.  A stretch of main text begins where the sums surge from
+the page's quiet level and ends where they dive back to it, and all lines between
+belong to it but those that lie beside the text.
+
+Where the page marks its article or main element, only the lines inside count.
+Elsewhere lines that are mostly links weigh nothing either, so that plain lists of
+links around the text are no part of it.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from itertools import groupby
 
 import pyarrow as pa
@@ -23,8 +25,6 @@ from pyspark.sql import functions as F
 
 #: Lines in a window; a stretch ends where so many lines in a row weigh nothing.
 WINDOW = 3
-#: A stretch belongs to the text if it weighs this share of the heaviest one.
-FAIR_SHARE = 0.2
 
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
@@ -33,6 +33,7 @@ _INLINE = frozenset(
 )
 _SIDE = frozenset("nav header footer aside form head button select menu dialog template iframe object svg".split())
 _MAIN = frozenset("article main body html".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _SIDE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|popup|modal|newsletter|subscribe|"
     r"comments?|replies|respond|disqus|nav\w*|menu|breadcrumbs?|header|masthead|footer|copyright|legal|sidebar|side|widget|"
@@ -42,37 +43,61 @@ _SIDE_NAME = re.compile(
 # Comments and elements without markup inside, tags, and the text between them.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<(script|style|noscript|textarea|title)\b[^>]*>.*?(?:</\1\s*>|$)|<[!?][^>]*>|"
-    r"<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>",
+    # Quotes enclose a value only right behind its equals sign.
+    r"<(/?)([a-zA-Z][\w:-]*+)((?:[^>=]|=\s*+(?:\"[^\"]*+\"|'[^']*+'|[^\s>]*+))*+)>",
     re.S | re.I,
 )
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+_NAMES = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+# A slash at the end of an address closes nothing.
+_SELF_CLOSED = re.compile(r"(?:^|[\s\"'])/$")
+_BROKEN_TAG = re.compile("<[a-zA-Z/!?]")
 _HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none", re.I)
 
 
-def lines(page: str) -> list[tuple[str, int, bool]]:
-    """Text and weight of each block of a page, in page order, and whether the
-    page marks it as part of its article or main element."""
-    out: list[tuple[str, int, bool]] = []
+def _beside(name: str, attributes: str, in_article: bool) -> bool:
+    """Whether an element holds something beside the text."""
+    if name in _MAIN:
+        return False
+    if name in _SIDE and not (name == "header" and in_article):
+        return True
+    if not attributes:
+        return False
+    # A heading's id says what follows, like "comments" or "related".
+    names = " ".join(a or b or c for key, a, b, c in _NAMES.findall(attributes) if name not in _HEADINGS or key.lower() != "id")
+    return bool(names and _SIDE_NAME.search(names)) or bool(_HIDDEN.search(attributes))
+
+
+def lines(page: str) -> list[tuple[str, bool, bool, bool]]:
+    """Text of each block of a page in page order, and whether it lies beside the
+    text, is mostly links, and is in an article or main element."""
+    out: list[tuple[str, bool, bool, bool]] = []
     parts: list[str] = []
     linked = 0  # characters of the line inside links
     open_tags: list[tuple[str, bool]] = []  # with whether the element is beside the text
-    aside = links = 0
+    count: Counter[str] = Counter()  # open elements by name
+    aside = 0
 
     def end_line() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            marked = not aside and any(tag in ("article", "main") for tag, _ in open_tags)
-            out.append((text, 0 if aside or 2 * linked > len(text) else len(text), marked))
+            out.append((text, aside > 0, 2 * linked > len(text), count["article"] + count["main"] > 0))
         parts.clear()
         linked = 0
 
+    def close() -> str:
+        nonlocal aside
+        tag, side = open_tags.pop()
+        aside -= side
+        count[tag] -= 1
+        return tag
+
     at = 0
     for found in _TOKEN.finditer(page):
         if found.start() > at:
             text = page[at : found.start()]
             parts.append(text)
-            linked += len(text) if links else 0
+            linked += len(text) if count["a"] else 0
         at = found.end()
         name = found[3]
         if not name:
@@ -81,28 +106,25 @@ def lines(page: str) -> list[tuple[str, int, bool]]:
         if name not in _INLINE:
             end_line()
         if found[2]:
-            if any(tag == name for tag, _ in open_tags):
-                while open_tags:
-                    tag, side = open_tags.pop()
-                    aside -= side
-                    links -= tag == "a"
-                    if tag == name:
-                        break
-        elif name not in _VOID and not found[4].endswith("/"):
+            if count[name]:
+                while close() != name:
+                    pass
+        elif name not in _VOID and not _SELF_CLOSED.search(found[4]):
+            # A block ends the paragraph before it, and a list item the one before.
+            if open_tags and (open_tags[-1][0] == "p" and name not in _INLINE or open_tags[-1][0] == name == "li"):
+                close()
             if name in ("article", "main") and aside and not any(side for tag, side in open_tags if tag not in _SIDE):
                 # A menu or header that was never closed ends where the text begins.
-                open_tags, aside, links = [], 0, 0
-            names = " ".join(a or b or c for a, b, c in _NAMES.findall(found[4])) if found[4] else ""
-            inner_header = name == "header" and any(tag == "article" for tag, _ in open_tags)
-            side = name not in _MAIN and (
-                name in _SIDE and not inner_header or bool(names and _SIDE_NAME.search(names)) or bool(found[4] and _HIDDEN.search(found[4]))
-            )
+                while open_tags:
+                    close()
+            side = _beside(name, found[4], count["article"] > 0)
             if side:
                 end_line()
             open_tags.append((name, side))
+            count[name] += 1
             aside += side
-            links += name == "a"
-    parts.append(page[at:].partition("<")[0])
+    # A tag that the page breaks off in is no text, a lone "<" is.
+    parts.append(_BROKEN_TAG.split(page[at:], maxsplit=1)[0])
     end_line()
     return out
 
@@ -110,24 +132,27 @@ def lines(page: str) -> list[tuple[str, int, bool]]:
 def main_text(page: str) -> str:
     """The page's main text, blocks joined by one space; empty if there is none."""
     found = lines(page)
-    if any(marked for _, _, marked in found):
-        return " ".join(text for text, _, marked in found if marked)
-    weights = [weight for _, weight, _ in found]
-    # Window sums that start at each line; a surge leaves zero, a dive returns to it.
-    sums = [sum(weights[i : i + WINDOW]) for i in range(len(weights))]
-    stretches = []
+    marked = any(inside and not beside for _, beside, _, inside in found)
+    if marked:
+        found = [line for line in found if line[3]]
+    weights = [0 if beside or (links and not marked) else len(text) for text, beside, links, _ in found]
+    # Window sums that end at each line; a surge leaves zero, a dive returns to it.
+    sums = [sum(weights[max(0, i - WINDOW + 1) : i + 1]) for i in range(len(weights))]
+    kept = []
     for loud, run in groupby(range(len(sums)), key=lambda i: sums[i] > 0):
         if loud:
             run = list(run)
-            stretches.append((sum(weights[i] for i in run), run))
-    most = max((weight for weight, _ in stretches), default=0)
-    return " ".join(found[i][0] for weight, run in stretches if weight >= FAIR_SHARE * most for i in run if weights[i])
+            while not weights[run[-1]]:
+                run.pop()
+            kept += [found[i][0] for i in run if not found[i][1]]
+    return " ".join(kept)
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
     """Add ``text``, the main text of each page, and ``n_chars``, its length.
 
-    A NULL or empty page has an empty text.  Columns named ``text`` or
+    A NULL or empty page has an empty text, repeated rows each get theirs, and an
+    empty table gives no rows.  Columns named ``text`` or
     ``n_chars`` are replaced.
     """
 

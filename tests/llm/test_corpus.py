@@ -136,6 +136,27 @@ def test_marked_articles_are_kept_whole():
         assert html_text.main_text(page) == f"{blocks[0]} A linked source Short end."
 
 
+def test_text_is_lost_only_beside_the_article(spark):
+    # Made-up pages, some with markup as careless authors write it.
+    adverts = "<div class=advert><p>Buy now</p></div>" * 4
+    page = f"<ul><li><a href=/>Home</a><li><a href=/b>Blog</a></ul><div><p>{prose(90)}</p>{{}}</div>"
+    text = html_text.main_text(page.format(""))
+    for more, kept in [
+        (f"{adverts}<p>Short end.", "Short end."),
+        ("<p><a href=/a>A linked source</a></p><p>End.</p>", "A linked source End."),
+        ("<p>if a < b then c", "if a < b then c"),
+        ("<p>End. <a href='/brok", "End."),
+        ("<h2 id='related'>Related work</h2><p>Old.</p>", "Related work Old."),
+        ("<p data-x=it's>One.</p><p title='>'>Two.</p>", "One. Two."),
+        ("<div class='comments'><p>First!</p></div>", ""),
+    ]:
+        for name in ("div", "article"):
+            got = html_text.main_text(page.format(more).replace("<div><p>", f"<{name}><p>", 1))
+            assert got == f"{text} {kept}".strip()
+    assert html_text.main_text("<p>word" * 50_000) == " ".join(["word"] * 50_000)
+    assert html_text.extract_text(documents(spark, []), "text").count() == 0
+
+
 def test_repeated_passages_are_found_and_removed(spark):
     shared = prose(70)
     texts = [(1, f"{prose(40)} {shared} {prose(40)}"), (2, f"{prose(30)}\n{shared}\n{prose(30)}"), (3, prose(90)), (4, None), (5, "")]
