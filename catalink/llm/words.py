@@ -21,15 +21,18 @@ _BASE = 0x9E3779B97F4A7C15
 _U = np.uint64
 
 
-@lru_cache(maxsize=4)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the base and of its inverse modulo 2**64."""
-    def run(base: int) -> np.ndarray:
-        factors = np.full(size, base, _U)
-        factors[0] = 1
-        return np.multiply.accumulate(factors)
+#: The longest run of powers asked for so far, which serves shorter ones too.
+_held: list[np.ndarray] = [np.ones(1, _U)] * 2
+
 
-    return run(_BASE), run(pow(_BASE, -1, 1 << 64))
+def _powers(size: int) -> list[np.ndarray]:
+    """Powers of the base and of its inverse modulo 2**64."""
+    if size > len(_held[0]):
+        for i, base in enumerate((_BASE, pow(_BASE, -1, 1 << 64))):
+            factors = np.full(1 << size.bit_length(), base, _U)
+            factors[0] = 1
+            _held[i] = np.multiply.accumulate(factors, out=factors)
+    return [run[:size] for run in _held]
 
 
 @lru_cache(maxsize=1)
@@ -65,8 +68,7 @@ class Words:
         raw = [t.encode("utf-8", "surrogatepass") for t in texts]
         self.data = np.frombuffer(b" ".join([b"", *raw, b""]), np.uint8)
         values, space = _byte_tables()
-        size = 1 << max(16, int(len(self.data)).bit_length())
-        power, inverse = (p[: len(self.data)] for p in _powers(size))
+        power, inverse = _powers(len(self.data))
         gap = space[self.data]
         edges = np.flatnonzero(gap[1:] != gap[:-1]) + 1
         self.starts, self.ends = edges[::2], edges[1::2]
@@ -114,7 +116,7 @@ class BareWords(Words):
 
 def run_hashes(words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each run ``words[start:end]`` of word hashes, whatever its length."""
-    power, inverse = (p[: len(words)] for p in _powers(1 << max(16, len(words).bit_length())))
+    power, inverse = _powers(len(words))
     total = np.concatenate([[_U(0)], np.cumsum(words * power)])
     return mix((total[ends] - total[starts]) * inverse[starts])
 
