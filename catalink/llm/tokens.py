@@ -19,7 +19,7 @@ import numpy as np
 #: Chunks kept in a worker's memory before the cache starts anew.
 CACHE_CHUNKS = 800_000
 #: Characters of text that are handled at once.
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 500_000
 
 # A Latin word in letters that have one lower-case form and are not changed by
 # normalisation, then ASCII punctuation.  The tokenizer splits between them.
