@@ -154,6 +154,18 @@ def test_tiled_join_equals_brute_force(spark):
     assert got == want
 
 
+def test_tiles_that_cannot_hold_a_match_are_skipped(spark):
+    rng = random.Random(9)
+    centres = [[rng.gauss(0, 1) for _ in range(16)] for _ in range(12)]
+    rows = [(i, [x + rng.gauss(0, 0.05) for x in centres[i % 12]]) for i in range(240)]
+    a, b = _vectors(spark, rows), _vectors(spark, rows)
+    sizes = [side.groupBy(*dense.TILE).count() for side in dense.deal(a, b, 0.9, 20)]
+    scored = sizes[0].join(sizes[1].withColumnRenamed("count", "other"), list(dense.TILE)).agg(F.sum(F.col("count") * F.col("other"))).first()[0]
+    assert scored < 240 * 240 / 2
+    got = {(r.l1, r.r1) for r in dense.cosine_tiles(a, b, 0.9, tile_rows=20).collect()}
+    assert got == {(i, j) for i in range(240) for j in range(240) if i % 12 == j % 12}
+
+
 def test_tiles_meet_without_adaptive_merging(spark):
     """Tiles of both sides reach one task on their own, not because adaptive
     execution merges small shuffles into one partition."""
