@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalink.operators import consolidate, evaluate, matches
+from catalink.operators import consolidate, evaluate, inference, matches
 from catalink.operators.profile import block_key
 from catalink.plans.output import write_table
 from catalink.plans.tfidf_matching import tfidf_master, tfidf_match_table
@@ -266,6 +266,22 @@ def pooled_encoder_match_run(spark: SparkSession, base_dir: str, output: str | N
     )
 
 
+def pretrained_encoder_match_run(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Pairs past the threshold by the encoder whose files are in ``encoder_files``."""
+    from catalink.plans.dense_matching import SideVectors, threshold_match_table
+
+    files = tables.read_table(spark, base_dir, "encoder_files")
+    # The two files of one encoder.
+    found = {r["file_name"]: bytes(r["content"]) for r in files.where(F.col("file_name").isin("tokenizer.json", "model.onnx")).collect()}
+    factory = inference.onnx_token_encoder(found["tokenizer.json"], found["model.onnx"])
+    sides = SideVectors(
+        tables.tech_products(spark, base_dir), tables.seller_products(spark, base_dir),
+        encoder=lambda texts, text, out: inference.encode_pooled(texts.withColumnRenamed(text, "text"), factory).withColumnRenamed("vector", out),
+    )
+    s = tables.setting(spark, base_dir, "bert")
+    return write_table(threshold_match_table(sides, s["threshold"], s["comparison"] or ">"), output, "pretrained_encoder_match_run")
+
+
 def ensemble_match_run(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Weighted ensemble of the top-k, threshold and pooled-encoder matchers."""
     from catalink.plans.dense_matching import (

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalink.functions.missing import clean_strings
+from catalink.operators.prepare import select_existing, select_rename
 from catalink.sources.csv import CSV_OPTIONS
 
 #: Common fields, and the columns that files call them by.
@@ -21,16 +21,18 @@ PRODUCT_FIELDS = {
 }
 
 
+_OTHERS = "array<struct<field: string, value: string>>"
+
+
 def _one_layout(rows: DataFrame, file: str, fields: Mapping[str, Sequence[str]]) -> DataFrame:
+    """The common fields that a file has, and its other values."""
     rows = clean_strings(rows)
-    found = {field: next((c for c in names if c in rows.columns), None) for field, names in fields.items()}
+    found = {field: select_existing(rows, names).columns[:1] for field, names in fields.items()}
+    found = {field: columns[0] for field, columns in found.items() if columns}
     others = [F.struct(F.lit(c).alias("field"), F.col(f"`{c}`").alias("value")) for c in sorted(set(rows.columns) - set(found.values()))]
     kept = F.filter(F.array(*others), lambda o: o["value"].isNotNull()) if others else F.array()
-    return rows.select(
-        F.lit(file).alias("file"),
-        *[(F.col(f"`{c}`") if c else F.lit(None)).cast("string").alias(field) for field, c in found.items()],
-        kept.cast("array<struct<field: string, value: string>>").alias("other_fields"),
-    )
+    with_others = rows.withColumns({"other_fields": kept.cast(_OTHERS), "file": F.lit(file)})
+    return select_rename(with_others, {"file": "file", **found, "other_fields": "other_fields"})
 
 
 def load_layouts(
@@ -45,5 +47,8 @@ def load_layouts(
     unchanged, missing ones become NULL, and ``record_id`` is a whole number.
     """
     reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("mode", "FAILFAST")
-    parts = [_one_layout(reader.csv(path), file, fields) for file, path in paths.items()]
-    return reduce(DataFrame.unionByName, parts).withColumn("record_id", F.col("record_id").cast("bigint"))
+    whole = spark.createDataFrame([], ", ".join(f"{c} string" for c in ("file", *fields)) + f", other_fields {_OTHERS}")
+    for file, path in paths.items():
+        # Fields that a file lacks are NULL.
+        whole = whole.unionByName(_one_layout(reader.csv(path), file, fields), allowMissingColumns=True)
+    return whole.withColumn("record_id", F.col("record_id").cast("bigint"))
