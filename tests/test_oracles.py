@@ -81,6 +81,7 @@ CASES = {
     "stream_seller_bursts": (streams.stream_seller_bursts, streams.STREAM_SELLER_BURSTS),
     "stream_stale_listings": (streams.stream_stale_listings, streams.STREAM_STALE_LISTINGS),
     "stream_change_reviews": (streams.stream_change_reviews, streams.STREAM_CHANGE_REVIEWS),
+    "unified_categories": (linking.unified_categories, linking.UNIFIED_CATEGORIES),
     "next_review_sample": (review.next_review_sample, review.NEXT_REVIEW_SAMPLE),
     "within_source_duplicates": (linking.within_source_duplicates, more.WITHIN_SOURCE_DUPLICATES),
 }
