@@ -18,8 +18,8 @@ import numpy as np
 
 #: Chunks kept in a worker's memory before the cache starts anew.
 CACHE_CHUNKS = 800_000
-#: Characters of text that are handled at once.
-SLICE_CHARS = 500_000
+#: Characters of text that are handled at once, and those that are encoded at once.
+SLICE_CHARS, ENCODED_CHARS = 500_000, 2_000_000
 
 # A Latin word in letters that have one lower-case form and are not changed by
 # normalisation, then ASCII punctuation.  The tokenizer splits between them.
@@ -105,7 +105,7 @@ class TextEncoder:
 
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids (uint32) of all texts in a row, and the ``len(texts) + 1`` bounds of each text's ids."""
-        parts = [self._slice(texts[a:b]) for a, b in text_slices(texts)]
+        parts = [self._slice(texts[a:b]) for a, b in text_slices(texts, ENCODED_CHARS)]
         ids = np.concatenate([p[0] for p in parts]) if parts else np.empty(0, "<u4")
         sizes = np.concatenate([p[1] for p in parts]) if parts else np.empty(0, np.int64)
         return ids, np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
