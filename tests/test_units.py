@@ -97,6 +97,17 @@ def test_prefix_filter_loses_no_pair(spark):
         assert got == want
 
 
+def test_texts_that_share_common_words_only_are_not_compared(spark):
+    """Common words alone make no candidates, however many texts have them."""
+    texts = [f"common words everywhere thing{i} item{i} part{i} kind{i} sort{i}" for i in range(150)]
+    _, _, vocab, va, _ = _vocab_frames(spark, texts, texts[:1])
+    order = vocab.select("term", F.col("rank").alias("ord"))
+    rows = tfidf._by_text(va, order)
+    assert rows.count() == 150
+    assert tfidf.close_texts(rows, rows, 0.8).count() < 150 * 150 / 20
+    assert tfidf.close_texts(rows, None, 0.8).count() < 150 * 150 / 20
+
+
 def test_sentence_vector_matches_definition(spark):
     text = "Hello world foo foo Ünïcode_1 x"
     df = spark.createDataFrame([(text,), ("a b",)], "text string")
