@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from catalink.functions.text import match_text, normalized_name, terms
 from catalink.functions.urls import url_domain
 from catalink.functions.vectors import with_pooled_vector, with_sentence_vector
-from catalink.operators import dense, feed, graph, tfidf
+from catalink.operators import dense, feed, graph, tfidf, tiles
 from catalink.operators.ensemble import fuse_runs
 from catalink.operators.inference import mean_pool
 
@@ -177,6 +177,14 @@ def test_tiles_that_cannot_hold_a_match_are_skipped(spark):
     assert got == {(i, j) for i in range(240) for j in range(240) if i % 12 == j % 12}
 
 
+def test_copies_dealt_to_tiles_grow_no_faster_than_the_input():
+    def copies(a: int, b: int) -> int:
+        rows = tiles.tile_size(a, b, 128, 12)
+        return a * math.ceil(b / rows) + b * math.ceil(a / rows)
+
+    assert copies(600_000, 1_500_000) <= 11 * copies(60_000, 150_000)
+
+
 def test_tiles_meet_without_adaptive_merging(spark):
     """Tiles of both sides reach one task on their own, not because adaptive
     execution merges small shuffles into one partition."""
