@@ -6,10 +6,11 @@ a bit with probability ``1 - theta / pi``, so they share at least one band
 (all ``rows`` bits of a band equal) with probability
 ``1 - (1 - p**rows) ** bands``.  Only pairs sharing a band are scored, and
 they are scored exactly, so the result has no false matches; pairs missed by
-every band are the bounded loss of recall.  With 40 bands of 12 bits a pair
+every band are the bounded loss of recall.  With 16 bands of 8 bits a pair
 at cosine 0.8 is found with probability about 0.93 and higher cosines
-almost surely, while an unrelated pair (cosine 0) becomes a candidate with
-probability about 0.01.
+almost surely, while an unrelated pair (cosine 0) is compared with probability
+about 0.06.  Each bucket is compared in tiles (:mod:`catalink.operators.tiles`), so
+vectors are copied once per band and only likely matches leave a bucket.
 """
 
 from __future__ import annotations
@@ -18,48 +19,38 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from catalink.operators import dense, tiles
+
 
 def hyperplanes(dims: int, bands: int, rows: int, seed: int) -> np.ndarray:
     """Fixed random hyperplanes, shape ``(bands * rows, dims)``."""
     return np.random.default_rng(seed).standard_normal((bands * rows, dims))
 
 
-def band_keys(vectors: DataFrame, planes: np.ndarray, bands: int, rows: int) -> DataFrame:
-    """Explode ``k1, k2, vec`` into ``k1, k2, band, bucket`` (one row per band)."""
+def in_buckets(vectors: DataFrame, planes: np.ndarray, bands: int, rows: int) -> DataFrame:
+    """``k1, k2, code, cell``: a row per band, whose bucket is the cell."""
     weights = (1 << np.arange(rows)).astype(np.int64)
 
-    @pandas_udf("array<bigint>")
+    @pandas_udf("array<int>")
     def signature(vecs: pd.Series) -> pd.Series:
         if len(vecs) == 0:
             return pd.Series([], dtype=object)
         m = np.stack(vecs.to_numpy())
         bits = (m @ planes.T >= 0).astype(np.int64).reshape(len(vecs), bands, rows)
-        return pd.Series(list(bits @ weights), dtype=object)
+        return pd.Series(list((bits @ weights + np.arange(bands) * (1 << rows)).astype(np.int32)), dtype=object)
 
     sig = signature.asNondeterministic()
-    return vectors.select("k1", "k2", F.posexplode(sig(F.col("vec"))).alias("band", "bucket"))
-
-
-def _dot(a: pd.Series, b: pd.Series) -> pd.Series:
-    if len(a) == 0:
-        return pd.Series([], dtype=float)
-    return pd.Series(np.einsum("ij,ij->i", np.stack(a.to_numpy()), np.stack(b.to_numpy())))
-
-
-# Dot product of two equal-length vector columns, batch at a time.  Marked
-# nondeterministic only so that the score filter is not pushed below it.
-dot = pandas_udf(_dot, T.DoubleType()).asNondeterministic()
+    return vectors.select("k1", "k2", dense.code("vec").alias("code"), F.explode(sig(F.col("vec"))).alias("cell"))
 
 
 def lsh_cosine_join(
     left: DataFrame,
     right: DataFrame,
     threshold: float,
-    bands: int = 40,
-    rows: int = 12,
+    bands: int = 16,
+    rows: int = 8,
     seed: int = 17,
 ) -> DataFrame:
     """Pairs ``l1, l2, r1, r2, score`` sharing a band with exact cosine.
@@ -73,12 +64,9 @@ def lsh_cosine_join(
     if dims is None:
         return left.sparkSession.createDataFrame([], "l1 long, l2 long, r1 long, r2 long, score double")
     planes = hyperplanes(int(dims[0]), bands, rows, seed)
-    lk = band_keys(left, planes, bands, rows).withColumnRenamed("k1", "l1").withColumnRenamed("k2", "l2")
-    rk = band_keys(right, planes, bands, rows).withColumnRenamed("k1", "r1").withColumnRenamed("k2", "r2")
-    candidates = lk.join(rk, ["band", "bucket"]).select("l1", "l2", "r1", "r2").distinct()
-    lv = left.select(F.col("k1").alias("l1"), F.col("k2").alias("l2"), F.col("vec").alias("lv"))
-    rv = right.select(F.col("k1").alias("r1"), F.col("k2").alias("r2"), F.col("vec").alias("rv"))
-    scored = candidates.join(lv, ["l1", "l2"]).join(rv, ["r1", "r2"]).select(
-        "l1", "l2", "r1", "r2", dot(F.col("lv"), F.col("rv")).alias("score")
-    )
-    return scored.where(F.col("score") >= F.lit(threshold - 1e-6))
+    off = dense.rounding(int(dims[0]))
+    tile_rows = tiles.tile_size(left.count(), right.count(), 2 * int(dims[0]), left.sparkSession.sparkContext.defaultParallelism)
+    a, b = tiles.split_cells(*[in_buckets(side, planes, bands, rows) for side in (left, right)], tile_rows)
+    least = (threshold - dense.TILE_SLACK - off) * dense.SCALE**2
+    candidates = tiles.pairs_in_tiles(a, b, ("cell", "bi", "bj"), "i2", least).distinct()
+    return dense.with_scores(candidates, left, right, threshold)

@@ -7,7 +7,7 @@ from catalink.operators import tfidf
 from catalink.operators.prepare import seller_match_records, tech_match_records
 from catalink.plans import preparation
 from catalink.plans.dense_matching import SideVectors
-from catalink.operators import dense
+from catalink.operators import dense, lsh
 from catalink.sources import tables
 from conftest import scale_dir
 
@@ -37,6 +37,13 @@ def test_dense_join_scores_tiles_in_arrow_batches(spark):
         assert bad not in plan
 
 
+def test_lsh_buckets_are_compared_inside_tasks(spark):
+    """Pairs that merely share a bucket are never shuffled."""
+    base = scale_dir("sf0.001")
+    sides = SideVectors(tables.tech_products(spark, base), tables.seller_products(spark, base))
+    assert "FlatMapCoGroupsInPandas" in _plan(lsh.lsh_cosine_join(sides.a_vec, sides.b_vec, 0.8))
+
+
 def test_scan_reads_only_needed_columns(spark):
     plan = _plan(preparation.url_domain(spark, scale_dir("sf0.001")))
     assert "ReadSchema: struct<product_id:bigint,url:string>" in plan
