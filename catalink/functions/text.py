@@ -61,6 +61,23 @@ def terms(text: Column | str, stop_words: Sequence[str] = ()) -> Column:
     return F.concat(ws, bigrams(ws))
 
 
+def counted_terms(text: Column | str, stop_words: Sequence[str] = ()) -> Column:
+    """Array of the different :func:`terms` of ``text``, each as ``term`` with its count ``n``."""
+
+    def bound(value: Column, use) -> Column:
+        # As the argument of a lambda, a value is computed once and not for every element.
+        return F.transform(F.array(value), use)[0]
+
+    def runs(ts: Column) -> Column:
+        starts = F.array_compact(F.transform(ts, lambda t, i: F.when((i == 0) | (t != F.get(ts, i - 1)), i)))
+        return bound(starts, lambda at: F.transform(at, lambda i, k: F.struct(
+            F.get(ts, i).alias("term"), (F.coalesce(F.get(at, k + 1), F.size(ts)) - i).cast("bigint").alias("n")
+        )))
+
+    found = bound(words(text, stop_words), lambda ws: F.sort_array(F.concat(ws, bigrams(ws))))
+    return bound(found, runs)
+
+
 def prompt(name: Column | str, category: Column | str) -> Column:
     """Generation prompt '<prefix><name>, <category>' with missing parts as ''."""
     return F.concat(

@@ -2,10 +2,10 @@
 and vectors, stand-in and model-based dense vectors, and dense similarity
 joins over the shared embedding table.
 
-Every feature of a record depends only on its match text, so features are
-computed once per distinct text and joined back to records by a two-hash
-text key; records sharing a text (repeated rows, popular products) cost one
-computation.
+Every feature of a record depends only on its match text.  TF-IDF weights are
+computed once per distinct text and joined back to records by a two-hash text
+key, and so are dense vectors.  Terms are longer than the text itself, so they are
+computed where the record lies and never shuffled.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catalink.functions.keys import key_cols
+from catalink.functions.text import counted_terms
 from catalink.functions.vectors import with_pooled_vector, with_sentence_vector
 from catalink.operators import dense, inference, tfidf
 from catalink.operators.matches import passes
@@ -44,9 +45,7 @@ def _per_record(records: DataFrame, per_text: DataFrame, cols: Sequence[str]) ->
 
 def tfidf_terms(spark: SparkSession, base_dir: str, stop_words: Sequence[str] = ()) -> DataFrame:
     """Terms (words and adjacent word pairs) with counts per record."""
-    recs = _records(spark, base_dir)
-    counts = tfidf.term_counts(tfidf.distinct_texts(recs), stop_words)
-    return _per_record(recs, counts, ["term", F.col("n").cast("bigint").alias("n")])
+    return _records(spark, base_dir).select("source", "record_id", F.inline(counted_terms("text", stop_words)))
 
 
 def _vocabulary(spark: SparkSession, base_dir: str, stop_words: Sequence[str] = ()):

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from catalink.operators import tfidf
 from catalink.operators.prepare import seller_match_records, tech_match_records
-from catalink.plans import preparation
+from catalink.plans import features, preparation
 from catalink.plans.dense_matching import SideVectors
 from catalink.operators import dense, lsh
 from catalink.sources import tables
@@ -48,3 +48,9 @@ def test_scan_reads_only_needed_columns(spark):
     plan = _plan(preparation.url_domain(spark, scale_dir("sf0.001")))
     assert "ReadSchema: struct<product_id:bigint,url:string>" in plan
     assert "ReadSchema: struct<listing_id:bigint,seller_website:string>" in plan
+
+
+def test_terms_are_never_shuffled(spark):
+    """Terms take several times the room of their text."""
+    base = scale_dir("sf0.001")
+    assert "Exchange" not in _plan(features.tfidf_terms(spark, base))
