@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from catalink.functions.keys import key_cols, text_key
-from catalink.functions.text import terms
+from catalink.functions.text import counted_terms
 from catalink.operators import tiles
 from catalink.session import cut_lineage
 
@@ -56,8 +56,8 @@ def distinct_texts(records: DataFrame, text_col: str = "text") -> DataFrame:
     return (
         records.groupBy(text_col)
         .agg(F.count(F.lit(1)).alias("mult"))
-        .repartition(n, text_col)
         .select(*text_key(F.col(text_col)), F.col(text_col).alias("text"), "mult")
+        .repartition(n, *key_cols())
     )
 
 
@@ -69,12 +69,10 @@ def with_text_key(records: DataFrame, text_col: str = "text") -> DataFrame:
 def term_counts(texts: DataFrame, stop_words: Sequence[str] = ()) -> DataFrame:
     """Per distinct text, its terms with their occurrence counts.
 
-    ``texts`` has ``tk1, tk2, text``; returns ``tk1, tk2, term, n``.
+    ``texts`` has ``tk1, tk2, text``; returns ``tk1, tk2, term, n``.  A text's terms
+    are counted where it lies, and stay there when grouped by ``tk1, tk2``.
     """
-    exploded = texts.select(
-        *key_cols(), F.explode(terms(F.col("text"), stop_words)).alias("term")
-    )
-    return exploded.groupBy(*key_cols(), "term").agg(F.count(F.lit(1)).alias("n"))
+    return texts.select(*key_cols(), F.inline(counted_terms("text", stop_words)))
 
 
 def fit_vocabulary(

@@ -54,3 +54,6 @@ def test_terms_are_never_shuffled(spark):
     """Terms take several times the room of their text."""
     base = scale_dir("sf0.001")
     assert "Exchange" not in _plan(features.tfidf_terms(spark, base))
+    texts = tfidf.distinct_texts(tfidf.with_text_key(tech_match_records(tables.tech_products(spark, base))))
+    per_text = tfidf.term_counts(texts).groupBy("tk1", "tk2").count()
+    assert _plan(per_text).count("Exchange") == _plan(texts).count("Exchange")
