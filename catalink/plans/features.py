@@ -4,7 +4,7 @@ joins over the shared embedding table.
 
 Every feature of a record depends only on its match text.  TF-IDF weights are
 computed once per distinct text and joined back to records by a two-hash text
-key, and so are dense vectors.  Terms are longer than the text itself, so they are
+key.  Terms and dense vectors are longer than the text itself, so they are
 computed where the record lies and never shuffled.
 """
 
@@ -72,11 +72,16 @@ def tfidf_vectors(spark: SparkSession, base_dir: str, stop_words: Sequence[str]
 
 
 def _dense_per_record(spark: SparkSession, base_dir: str, encode) -> DataFrame:
-    recs = _records(spark, base_dir)
+    """A vector per record.
+
+    Texts are moved instead of vectors, which are much longer.  Records of one text
+    lie together, so that a model can encode it once for all of them in a batch; a
+    text of very many records is shared by several tasks.
+    """
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = recs.select(*key_cols(), "text").dropDuplicates(key_cols()).repartition(n, *key_cols())
-    vecs = encode(texts).select(*key_cols(), "vector")
-    return _per_record(recs, vecs, ["vector"])
+    order = [*key_cols(), "source", "record_id"]
+    recs = _records(spark, base_dir).repartitionByRange(n, *order).sortWithinPartitions(*order)
+    return encode(recs).select("source", "record_id", "vector")
 
 
 def hashed_sentence_vectors(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -103,3 +105,28 @@ def test_files_with_unknown_columns_load_as_they_are(spark, tmp_path):
     row = load_layouts(spark, {"new": str(tmp_path / "new.csv")}).first()
     assert (row.file, row.record_id, row.name, row.url) == ("new", None, "Acme", None)
     assert [tuple(o) for o in row.other_fields] == [("colour", " red "), ("other_fields", 'a "b"\nc')]
+
+
+def test_pooling_takes_no_copy_of_the_token_vectors():
+    tokens, mask = np.ones((64, 256, 256), np.float32), np.ones((64, 256), np.int64)
+    tracemalloc.start()
+    assert (inference.mean_pool(tokens, mask) == 1).all()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < tokens.nbytes / 4
+
+
+def test_equal_texts_of_a_batch_are_encoded_once(spark):
+    def factory():
+        seen = []
+
+        def encode(texts):
+            seen.extend(texts)
+            assert len(seen) == len(set(seen))
+            return np.array([[[len(t), 1.0]] for t in texts]), np.ones((len(texts), 1))
+
+        return encode
+
+    texts = spark.createDataFrame([(i, ["a", "bcd", None][i % 3]) for i in range(30)], "i int, text string").coalesce(1)
+    rows = inference.encode_pooled(texts, factory).collect()
+    assert all(r.vector == [len(r.text or ""), 1.0] for r in rows) and len(rows) == 30

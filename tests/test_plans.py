@@ -57,3 +57,8 @@ def test_terms_are_never_shuffled(spark):
     texts = tfidf.distinct_texts(tfidf.with_text_key(tech_match_records(tables.tech_products(spark, base))))
     per_text = tfidf.term_counts(texts).groupBy("tk1", "tk2").count()
     assert _plan(per_text).count("Exchange") == _plan(texts).count("Exchange")
+
+
+def test_dense_vectors_are_never_shuffled(spark):
+    plan = _plan(features.pooled_encoder_embeddings(spark, scale_dir("sf0.001")))
+    assert "Join" not in plan and plan.index("ArrowEvalPython") < plan.index("Exchange")
