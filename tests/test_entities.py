@@ -6,9 +6,10 @@ import unicodedata
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from catalink.functions.missing import MISSING_TOKENS
-from catalink.operators import entities
+from catalink.operators import entities, graph
 from catalink.plans import jobs, linking
 from catalink.sources import tables
 from conftest import scale_dir
@@ -95,3 +96,15 @@ def test_learned_matcher_on_held_out_pairs(spark):
     assert row["n_train"] == sum(v != 0 for v in votes.values()) - len(held)
     assert row["tp"] + row["fn"] == sum(held.values())
     assert row["accuracy"] >= 0.85 and row["accuracy"] > row["baseline_accuracy"]
+
+
+def test_copies_of_a_listing_are_linked_once_each(spark, tmp_path, monkeypatch):
+    rows = [(i, "red steel widget", "strong", "tools") for i in range(5, 45)]
+    rows += [(3, "Red steel widget!", "strong", "tools"), (50, "?", None, None), (51, "?", None, None), (52, "green lamp", None, None)]
+    listings = spark.createDataFrame(rows, "listing_id long, product_name string, description string, main_category string")
+    empty = {c: F.lit(None).cast("string") for c in ("seller_website", "overview", "categories", "headquarters")}
+    listings.withColumns(empty).write.parquet(f"{tmp_path}/seller_products.parquet")
+    links, components = [], graph.connected_components
+    monkeypatch.setattr(graph, "connected_components", lambda edges: links.append(edges.count()) or components(edges))
+    found = {(r.listing_id, r.cluster_id, r.cluster_size) for r in linking.listing_duplicate_clusters(spark, str(tmp_path)).collect()}
+    assert found == {(i, 3, 41) for i in [3, *range(5, 45)]} and links == [40]
