@@ -13,11 +13,14 @@ import re
 from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-#: Chunks kept in a worker's memory before the cache starts anew.
-CACHE_CHUNKS = 800_000
+#: Chunks kept in a worker's memory before all but the first quarter are forgotten.
+CACHE_CHUNKS = 1_200_000
 #: Characters of text that are handled at once, and those that are encoded at once.
 SLICE_CHARS, ENCODED_CHARS = 500_000, 2_000_000
 
@@ -62,36 +65,38 @@ def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nd
 
 
 class _Chunks(dict):
-    """Place of each chunk's ids, filled on first use."""
+    """Place of each chunk's ids, filled on first use, in ascending order."""
 
     def __init__(self, tokenizer):
         super().__init__()
-        self.tokenizer = tokenizer
-        self.words: dict[str, list[int]] = {}
+        self.encode, self.tokenize = tokenizer.encode, tokenizer.model.tokenize
         self.ids, self.starts = array("I"), array("q", [0])
 
-    def _encode(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _known(self, text: str) -> list[int]:
-        ids = self.words.get(text)
-        if ids is None:
-            letters = text if text.isascii() else text.translate(_BYTE_LETTERS)
-            ids = self.words[text] = [t.id for t in self.tokenizer.model.tokenize(letters)]
-        return ids
+    def _at(self, place: int) -> array:
+        return self.ids[self.starts[place] : self.starts[place + 1]]
 
     def __missing__(self, chunk: str) -> int:
-        if word := _WORD(chunk):
-            ids = self._known(word[1].lower())
+        if not (word := _WORD(chunk)):
+            ids = self.encode(chunk, add_special_tokens=False).ids
+        elif (lower := word[1].lower()) != chunk:
+            ids = self._at(self[lower])
             if word[2]:
-                ids = ids + self._known(word[2])
+                ids += self._at(self[word[2]])
         else:
-            ids = self._encode(chunk)
+            ids = [t.id for t in self.tokenize(chunk if chunk.isascii() else chunk.translate(_BYTE_LETTERS))]
         self.ids.extend(ids)
         self.starts.append(len(self.ids))
         place = self[chunk] = len(self.starts) - 2
         return place
 
+    def keep_first(self, n: int) -> None:
+        """Forget all chunks but the first ``n``; frequent ones come early."""
+        first = list(islice(self.items(), n))
+        self.clear()
+        self.update(first)
+        del self.starts[n + 1 :]
+        del self.ids[self.starts[-1] :]
+
 
 class TextEncoder:
     """Encodes lists of texts to token ids, each text followed by ``end_id``."""
@@ -99,9 +104,8 @@ class TextEncoder:
     def __init__(self, path: str, end_id: int):
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
         self.end_id = end_id
-        self.chunks = _Chunks(self.tokenizer)
+        self.chunks = _Chunks(Tokenizer.from_file(path))
 
     def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids (uint32) of all texts in a row, and the ``len(texts) + 1`` bounds of each text's ids."""
@@ -112,13 +116,16 @@ class TextEncoder:
 
     def _slice(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         if len(self.chunks) > CACHE_CHUNKS:
-            self.chunks = _Chunks(self.tokenizer)
-        words: list[str] = []
-        ends = np.empty(len(texts), np.int64)
-        for i, text in enumerate(texts):
-            words.extend(filter(None, _SPACE.split(text)) if _ODD_SPACE(text) else text.split())
-            ends[i] = len(words)
-        place = np.fromiter(map(self.chunks.__getitem__, words), np.int64, len(words))
+            self.chunks.keep_first(CACHE_CHUNKS // 4)
+        if _ODD_SPACE("".join(texts)):
+            words = pa.array([_SPACE.split(text) for text in texts], pa.list_(pa.string()))
+        else:
+            words = pc.utf8_split_whitespace(pa.array(texts, pa.string()))
+        ends = words.offsets.to_numpy()[1:]
+        # Each different chunk is looked up once; an empty one, at a text's end, has no ids.
+        chunks = words.values.dictionary_encode()
+        different = chunks.dictionary.to_numpy(zero_copy_only=False)
+        place = np.fromiter(map(self.chunks.__getitem__, different), np.int64, len(different))[chunks.indices.to_numpy()]
         starts = np.array(self.chunks.starts)
         first, length = starts[place], starts[place + 1] - starts[place]
         flat = gather(np.array(self.chunks.ids, "<u4"), first, length)

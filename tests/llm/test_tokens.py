@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from catalink.llm import packing, token_store
+from catalink.llm import packing, token_store, tokens
 from catalink.llm.queries import word_tokenizer
 from catalink.llm.tokens import TextEncoder
 from catalink.session import scratch_path
@@ -36,6 +36,15 @@ def test_encoder_equals_the_tokenizer():
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == expected()
 
 
+def test_full_cache_keeps_early_chunks(monkeypatch):
+    monkeypatch.setattr(tokens, "CACHE_CHUNKS", 8)
+    encoder = TextEncoder(word_tokenizer(), 1)
+    for _ in range(2):
+        for text, want in zip(TEXTS, expected()):
+            assert encoder.encode([text or ""])[0].tolist() == want
+            assert "It's" in encoder.chunks
+
+
 def test_packed_pieces_rebuild_every_document(spark, documents):
     packed = packing.pack_documents(documents, word_tokenizer(), max_tokens=512, with_ids=True)
     rows = packed.collect()
