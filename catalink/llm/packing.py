@@ -35,7 +35,7 @@ def tokenized_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer, end_id)
         for batch in batches:
-            ids, bounds = encoder.encode(batch.column(1).to_pylist())
+            ids, bounds = encoder.encode(batch.column(1))
             sizes = np.diff(bounds)
             pieces = -(-sizes // max_tokens)
             row = np.repeat(np.arange(len(sizes)), pieces)

@@ -13,7 +13,7 @@ import re
 from array import array
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ SLICE_CHARS, ENCODED_CHARS = 500_000, 2_000_000
 # normalisation, then ASCII punctuation.  The tokenizer splits between them.
 _WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)").fullmatch
 # Controls that Python counts as white space and the tokenizer does not.
-_ODD_SPACE = re.compile("[\x1c-\x1f]").search
+_ODD_SPACE = "[\x1c-\x1f]"
 _SPACE = re.compile("[^\\S\x1c-\x1f]+")
 
 
@@ -107,20 +107,25 @@ class TextEncoder:
         self.end_id = end_id
         self.chunks = _Chunks(Tokenizer.from_file(path))
 
-    def encode(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array | Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids (uint32) of all texts in a row, and the ``len(texts) + 1`` bounds of each text's ids."""
-        parts = [self._slice(texts[a:b]) for a, b in text_slices(texts, ENCODED_CHARS)]
-        ids = np.concatenate([p[0] for p in parts]) if parts else np.empty(0, "<u4")
-        sizes = np.concatenate([p[1] for p in parts]) if parts else np.empty(0, np.int64)
-        return ids, np.concatenate([[0], np.cumsum(sizes)]).astype(np.int64)
-
-    def _slice(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+        # Texts stay in Arrow's memory; as Python strings a batch would take as much again.
+        slices = np.cumsum(pc.utf8_length(texts).to_numpy(zero_copy_only=False).astype(np.int64)) // ENCODED_CHARS
+        cuts = [0, *(np.flatnonzero(np.diff(slices)) + 1).tolist(), len(texts)]
+        parts = [self._slice(texts[a:b]) for a, b in pairwise(cuts)]
+        # Arrow keeps what it has freed, unless told to return it.
+        pa.default_memory_pool().release_unused()
+        ids = np.concatenate([p[0] for p in parts])
+        return ids, np.concatenate([[0], np.cumsum(np.concatenate([p[1] for p in parts]))]).astype(np.int64)
+
+    def _slice(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if len(self.chunks) > CACHE_CHUNKS:
             self.chunks.keep_first(CACHE_CHUNKS // 4)
-        if _ODD_SPACE("".join(texts)):
-            words = pa.array([_SPACE.split(text) for text in texts], pa.list_(pa.string()))
+        if pc.any(pc.match_substring_regex(texts, _ODD_SPACE)).as_py():
+            words = pa.array([_SPACE.split(text) for text in texts.to_pylist()], pa.list_(pa.string()))
         else:
-            words = pc.utf8_split_whitespace(pa.array(texts, pa.string()))
+            words = pc.utf8_split_whitespace(texts)
         ends = words.offsets.to_numpy()[1:]
         # Each different chunk is looked up once; an empty one, at a text's end, has no ids.
         chunks = words.values.dictionary_encode()

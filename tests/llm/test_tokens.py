@@ -5,6 +5,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -36,6 +37,13 @@ def test_encoder_equals_the_tokenizer():
     assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == expected()
 
 
+def test_encoder_takes_texts_as_they_lie_in_a_batch(monkeypatch):
+    monkeypatch.setattr(tokens, "ENCODED_CHARS", 20)
+    batch = pa.array([None, *[t or "" for t in TEXTS]])[1:]
+    ids, bounds = TextEncoder(word_tokenizer(), 1).encode(batch)
+    assert [ids[a:b].tolist() for a, b in zip(bounds, bounds[1:])] == expected()
+
+
 def test_full_cache_keeps_early_chunks(monkeypatch):
     monkeypatch.setattr(tokens, "CACHE_CHUNKS", 8)
     encoder = TextEncoder(word_tokenizer(), 1)
