@@ -59,6 +59,12 @@ def test_terms_are_never_shuffled(spark):
     assert _plan(per_text).count("Exchange") == _plan(texts).count("Exchange")
 
 
+def test_vocabulary_reads_its_texts_once(spark):
+    texts = tfidf.distinct_texts(tfidf.with_text_key(tech_match_records(tables.tech_products(spark, scale_dir("sf0.001")))))
+    plan = _plan(tfidf.fit_vocabulary(texts, tfidf.term_counts(texts), n_docs=60))
+    assert plan.count("Scan parquet") == 1 and "Join" not in plan
+
+
 def test_dense_vectors_are_never_shuffled(spark):
     plan = _plan(features.pooled_encoder_embeddings(spark, scale_dir("sf0.001")))
     assert "Join" not in plan and plan.index("ArrowEvalPython") < plan.index("Exchange")
