@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from catalink.operators import tfidf
 from catalink.operators.prepare import seller_match_records, tech_match_records
-from catalink.plans import features, preparation
+from catalink.plans import features, linking, preparation
 from catalink.plans.dense_matching import SideVectors
 from catalink.operators import dense, lsh
 from catalink.sources import tables
@@ -65,6 +65,11 @@ def test_vocabulary_reads_its_texts_once(spark):
     assert plan.count("Scan parquet") == 1 and "Join" not in plan
 
 
+def test_duplicate_search_reduces_listings_once(spark):
+    _, listings = linking._duplicate_texts(spark, scale_dir("sf0.001"))
+    assert "Aggregate" not in _plan(listings)
+
+
 def test_dense_vectors_are_never_shuffled(spark):
     plan = _plan(features.pooled_encoder_embeddings(spark, scale_dir("sf0.001")))
     assert "Join" not in plan and plan.index("ArrowEvalPython") < plan.index("Exchange")
