@@ -64,9 +64,8 @@ def lsh_cosine_join(
     if dims is None:
         return left.sparkSession.createDataFrame([], "l1 long, l2 long, r1 long, r2 long, score double")
     planes = hyperplanes(int(dims[0]), bands, rows, seed)
-    off = dense.rounding(int(dims[0]))
-    tile_rows = tiles.tile_size(left.count(), right.count(), 2 * int(dims[0]), left.sparkSession.sparkContext.defaultParallelism)
+    tile_rows = tiles.tile_size(left.count(), right.count(), dense.code_bytes(int(dims[0])), left.sparkSession.sparkContext.defaultParallelism)
     a, b = tiles.split_cells(*[in_buckets(side, planes, bands, rows) for side in (left, right)], tile_rows)
-    least = (threshold - dense.TILE_SLACK - off) * dense.SCALE**2
-    candidates = tiles.pairs_in_tiles(a, b, ("cell", "bi", "bj"), "i2", least).distinct()
+    least = dense.least_product(int(dims[0]), threshold)
+    candidates = tiles.pairs_in_tiles(a, b, ("cell", "bi", "bj"), dense.decode, least).distinct()
     return dense.with_scores(candidates, left, right, threshold)

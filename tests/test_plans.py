@@ -3,7 +3,11 @@ matchers, and scans read only the columns a job needs."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from catalink.functions.keys import among
 from catalink.operators import tfidf
+from catalink.operators.matches import expand_text_pairs
 from catalink.operators.prepare import seller_match_records, tech_match_records
 from catalink.plans import features, linking, preparation
 from catalink.plans.dense_matching import SideVectors
@@ -73,3 +77,21 @@ def test_duplicate_search_reduces_listings_once(spark):
 def test_dense_vectors_are_never_shuffled(spark):
     plan = _plan(features.pooled_encoder_embeddings(spark, scale_dir("sf0.001")))
     assert "Join" not in plan and plan.index("ArrowEvalPython") < plan.index("Exchange")
+
+
+def test_texts_are_shuffled_once(spark):
+    records = tfidf.with_text_key(tech_match_records(tables.tech_products(spark, scale_dir("sf0.001"))))
+    assert _plan(tfidf.distinct_texts(records)).count("Exchange") == 1
+
+
+def test_only_matched_records_are_shuffled(spark):
+    """Details of records without a match never leave their task."""
+    records = spark.range(2000).select(
+        F.col("id").alias("tk1"), F.lit(0).cast("long").alias("tk2"), F.col("id").alias("record_id"),
+        *[F.lit("x").alias(c) for c in ("name", "description", "category")],
+    )
+    pairs = spark.createDataFrame([(5, 0, 7, 0, 0.9), (5, 0, 5, 0, 1.0)], "a1 long, a2 long, b1 long, b2 long, score double")
+    found = expand_text_pairs(pairs, records, records)
+    assert _plan(found).count("LeftSemi") == 2
+    assert {(r.product_a_id, r.product_b_id) for r in found.collect()} == {(5, 7), (5, 5)}
+    assert among(records, "tk1", pairs, "b1").count() < 10

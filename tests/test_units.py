@@ -6,6 +6,8 @@ import hashlib
 import math
 import random
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -185,6 +187,17 @@ def test_copies_dealt_to_tiles_grow_no_faster_than_the_input():
     assert copies(600_000, 1_500_000) <= 11 * copies(60_000, 150_000)
 
 
+def test_coded_vectors_take_a_byte_per_component_and_lose_no_match():
+    rng = np.random.default_rng(4)
+    vecs = rng.normal(size=(300, 96)) * rng.exponential(size=96)
+    vecs /= np.linalg.norm(vecs, axis=1)[:, None]
+    codes = dense._code(pd.Series(list(vecs)))
+    assert codes.map(len).max() <= 96 + 8
+    coded = np.frombuffer(b"".join(codes), np.uint8).reshape(300, -1)
+    over = dense.decode(coded, True) @ dense.decode(coded, False).T - vecs @ vecs.T
+    assert over.min() >= dense.least_product(96, 0.0) and over.max() <= dense.most_added(96)
+
+
 def test_tiles_meet_without_adaptive_merging(spark):
     """Tiles of both sides reach one task on their own, not because adaptive
     execution merges small shuffles into one partition."""
